@@ -1,0 +1,28 @@
+"""Dimension lookups that do not shuffle the fact when the dimension is small enough."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def lookup(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when its row count is within bound.
+
+    The count is measured first, so the broadcast side has a checked size; a
+    larger dimension takes a shuffled join, where adaptive execution can still
+    split hot keys.
+    """
+    small = dim.count() <= max_broadcast_rows
+    return fact.join(F.broadcast(dim) if small else dim, on, how)
