@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.time import calendar_parts, utc_date, utc_hour, weekday_sunday0
 from starmart.operators.aggregates import count_by, top_k, top_k_per_group
+from starmart.plans import star
 from starmart.plans.star import FACT_ROWS_SQL, USERS_SQL, artists_table, fact_rows, plays, songs_table, users_table
 from starmart.sources.tables import activity_log, song_catalog
 
@@ -353,3 +354,9 @@ def unmatched_plays_report(spark: SparkSession, tables: str) -> DataFrame:
     """Played tracks the catalog does not match, flagging near matches."""
     events, catalog = _inputs(spark, tables)
     return unmatched_plays(events, catalog)
+
+
+def match_plays_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Every play left-joined to its matching catalog rows, keeping plays that match nothing."""
+    events, catalog = _inputs(spark, tables)
+    return star.match_plays(events, catalog)

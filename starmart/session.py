@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
@@ -57,3 +58,15 @@ def build_session(
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the Python functions of a module to executors by value.
+
+    Pandas UDFs and ``mapInPandas``/``applyInPandasWithState`` functions are
+    otherwise pickled by reference to their module, which then has to be
+    installed on every executor; by value they travel inside the task.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
