@@ -235,8 +235,8 @@ def null_profile(events: DataFrame) -> DataFrame:
 def latest_event(events: DataFrame) -> DataFrame:
     """Each userId's newest row, whole: greatest ts (NULL first), then sessionId, then itemInSession.
 
-    Rows tied on those are told apart by the remaining columns, so the choice
-    is repeatable.  A ``max_by`` aggregate, combined before the shuffle.
+    Rows tied on those are told apart by the remaining columns (greatest
+    first, NULLs first), so the choice is repeatable.  A ``max_by`` aggregate, combined before the shuffle.
     """
     rest = [c for c in EVENT_COLUMNS if c not in ("ts", "sessionId", "itemInSession", "userId")]
     order = F.struct(*newest_first_parts("ts", "sessionId", "itemInSession"),
@@ -433,9 +433,13 @@ _NEWEST_ORDER = "ts DESC NULLS FIRST, sessionId DESC NULLS FIRST, itemInSession
 )
 _COLS = ", ".join(f'"{c}"' for c in EVENT_COLUMNS)
 
+_LATEST_ORDER = "ts DESC NULLS FIRST, sessionId DESC NULLS FIRST, itemInSession DESC NULLS FIRST, " + ", ".join(
+    f'"{c}" DESC NULLS FIRST' for c in _REST
+)
+
 LATEST_EVENT_SQL = f"""
 SELECT {_COLS} FROM (
-  SELECT *, row_number() OVER (PARTITION BY userId ORDER BY {_NEWEST_ORDER}) AS rn FROM activity_log) t
+  SELECT *, row_number() OVER (PARTITION BY userId ORDER BY {_LATEST_ORDER}) AS rn FROM activity_log) t
 WHERE rn = 1
 """
 

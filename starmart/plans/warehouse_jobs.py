@@ -100,7 +100,7 @@ def build_star_schema(spark: SparkSession, tables: str) -> DataFrame:
 def assign_songplay_ids(spark: SparkSession, tables: str) -> DataFrame:
     """The fact rows numbered 0..n-1 in the order of their eight columns."""
     events, catalog = _inputs(spark, tables)
-    return star.songplay_table(events, catalog)
+    return star.numbered_fact(events, catalog)
 
 
 def append_with_continued_ids(wh: Warehouse, earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -130,10 +130,10 @@ def enforce_constraints(spark: SparkSession, tables: str) -> DataFrame:
     return wh.table("staging_events")
 
 
-def star_tables(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """The five star tables built from staging (the fact with its ids)."""
+def star_tables(events: DataFrame, catalog: DataFrame, checked: bool = True) -> dict[str, DataFrame]:
+    """The five star tables built from staging (the fact with its ids; unchecked unless ``checked``)."""
     return {
-        "songplay": star.songplay_table(events, catalog),
+        "songplay": star.songplay_table(events, catalog) if checked else star.numbered_fact(events, catalog),
         "users": star.users_table(events),
         "songs": star.songs_table(catalog),
         "artists": star.artists_table(catalog),
@@ -144,7 +144,7 @@ def star_tables(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
 def primary_key_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Rows, NULL keys and duplicated key values of each star table's declared key."""
     events, catalog = _inputs(spark, tables)
-    built = star_tables(events, catalog)
+    built = star_tables(events, catalog, checked=False)
     audits = [audit_key(built[name].select(TABLES[name].key), name, TABLES[name].key) for name in STAR_TABLES]
     out = audits[0]
     for a in audits[1:]:
