@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,14 +66,9 @@ def key_path(name: str) -> str:
     return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
-def extract(obj: Column, name: str, data_type: T.DataType, booleans_as_text: bool = False) -> Extracted:
-    """Read key ``name`` of a parsed object as ``data_type``."""
-    path = key_path(name)
-    sub = F.try_variant_get(obj, path, "variant")
-    kind = F.schema_of_variant(sub)
+def _check(kind: Column, sub: Column, typed: Column, data_type: T.DataType, booleans_as_text: bool) -> Extracted:
+    """Presence, value and type error of one key, from its sub-variant, its kind and its typed read."""
     present = sub.isNotNull() & (kind != F.lit("VOID"))
-    sql_type = _SQL_TYPE[type(data_type)]
-    typed = F.try_variant_get(obj, path, sql_type)
     is_integer = kind.isin(*_INTEGER_TYPES) | kind.rlike(_INTEGRAL_DECIMAL)
     is_number = is_integer | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
     if isinstance(data_type, (T.IntegerType, T.LongType)):
@@ -81,15 +76,73 @@ def extract(obj: Column, name: str, data_type: T.DataType, booleans_as_text: boo
     elif isinstance(data_type, (T.FloatType, T.DoubleType)):
         storable = is_number & typed.isNotNull()
     else:
-        ok = (kind == F.lit("STRING")) | is_number
+        storable = (kind == F.lit("STRING")) | is_number
         if booleans_as_text:
-            ok = ok | (kind == F.lit("BOOLEAN"))
-        storable = ok
+            storable = storable | (kind == F.lit("BOOLEAN"))
     wrong = F.coalesce(present & ~storable, F.lit(False))
     value = F.when(present & storable, typed).cast(data_type)
     return Extracted(present=F.coalesce(present, F.lit(False)), value=value, wrong_type=wrong)
 
 
+def extract(obj: Column, name: str, data_type: T.DataType, booleans_as_text: bool = False) -> Extracted:
+    """Read key ``name`` of a parsed object as ``data_type``, as one expression."""
+    path = key_path(name)
+    sub = F.try_variant_get(obj, path, "variant")
+    typed = F.try_variant_get(obj, path, _SQL_TYPE[type(data_type)])
+    return _check(F.schema_of_variant(sub), sub, typed, data_type, booleans_as_text)
+
+
+OBJECT = "_obj"
+IS_OBJECT = "_is_object"
+
+
+def with_object(df: DataFrame, text: str) -> DataFrame:
+    """Add ``_obj`` (the parsed object, NULL unless the text is exactly one JSON object) and ``_is_object``.
+
+    Parsing happens in its own projection, so every later lookup reads the
+    parsed value instead of repeating the parse.
+    """
+    wrapped = df.select("*", F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))).alias("_wrapped"))
+    parts = wrapped.select(
+        "*",
+        F.try_variant_get(F.col("_wrapped"), "$[0]", "variant").alias("_first"),
+        F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull().alias("_single"),
+    ).drop("_wrapped")
+    is_object = F.coalesce(F.schema_of_variant(F.col("_first")).startswith("OBJECT") & F.col("_single"), F.lit(False))
+    flagged = parts.select("*", is_object.alias(IS_OBJECT)).drop("_single")
+    return flagged.select("*", F.when(F.col(IS_OBJECT), F.col("_first")).alias(OBJECT)).drop("_first")
+
+
+def with_fields(df: DataFrame, fields: list[T.StructField], booleans_as_text: bool = False) -> DataFrame:
+    """Add, for each field, its typed value (named as the field), ``_w_<name>`` and ``_k_<name>``.
+
+    ``_w_`` marks a key whose value the column cannot store and ``_k_`` is the
+    JSON kind of the value.  Each step is its own projection over column
+    references (look up the key, then read its kind and typed value, then
+    check them), which keeps the generated code of every step small enough
+    to compile.
+    """
+    looked_up = df.select("*", *[
+        F.try_variant_get(F.col(OBJECT), key_path(f.name), "variant").alias(f"_s_{f.name}") for f in fields
+    ])
+    typed = looked_up.select("*", *[
+        c for f in fields for c in (
+            F.schema_of_variant(F.col(f"_s_{f.name}")).alias(f"_k_{f.name}"),
+            F.try_variant_get(F.col(f"_s_{f.name}"), "$", _SQL_TYPE[type(f.dataType)]).alias(f"_t_{f.name}"),
+        )
+    ])
+    checks = {
+        f.name: _check(F.col(f"_k_{f.name}"), F.col(f"_s_{f.name}"), F.col(f"_t_{f.name}"), f.dataType, booleans_as_text)
+        for f in fields
+    }
+    staged = [f"_s_{f.name}" for f in fields] + [f"_t_{f.name}" for f in fields]
+    return typed.select(
+        "*",
+        *[checks[f.name].value.alias(f.name) for f in fields],
+        *[checks[f.name].wrong_type.alias(f"_w_{f.name}") for f in fields],
+    ).drop(*staged)
+
+
 def first_reason(*checks: tuple[Column, str]) -> Column:
     """The reason of the first check that holds, else NULL."""
     expr = None

@@ -58,11 +58,23 @@ def song_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return read_source(spark, folder, "song_catalog")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan gives fewer partitions than the cluster has cores.
+
+    Parsing raw JSON costs far more per row than reading it, so a table stored
+    as one or a few large row groups is redistributed round-robin before the
+    parse.  A scan that already yields enough splits (any large input) is left
+    as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw JSON log lines: file_path, line_no, body."""
-    return read_source(spark, folder, "log_lines")
+    return spread(read_source(spark, folder, "log_lines"))
 
 
 def song_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw JSON catalog files: file_path, body."""
-    return read_source(spark, folder, "song_files")
+    return spread(read_source(spark, folder, "song_files"))

@@ -87,6 +87,36 @@ def newest_user_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+class DistinctLines:
+    """Each distinct non-empty raw line passed on once, appended to ``root/lines`` by the file sink."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def run(self, lines: DataFrame) -> None:
+        writer = distinct_lines_stream(lines).writeStream.format("parquet").option("path", f"{self.root}/lines")
+        run_available(writer, f"{self.root}/_checkpoint")
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return read_or_empty(spark, f"{self.root}/lines", "body string")
+
+
+class UsersUpsert:
+    """A users table at ``root/users`` kept current from a raw log stream by upserting newest rows."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def run(self, lines: DataFrame) -> None:
+        writer = newest_user_rows(lines).writeStream.outputMode("update").foreachBatch(
+            upsert_writer(f"{self.root}/users", ["user_id"])
+        )
+        run_available(writer, f"{self.root}/_checkpoint")
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return read_upserted(spark, f"{self.root}/users", USERS)
+
+
 def stream_log_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest the raw log stream into staging with a quarantine; the staged lines."""
     ingest = LogIngest(scratch_path(spark, "stream_log_ingest"))
@@ -96,16 +126,13 @@ def stream_log_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_dedup_log_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Pass each distinct raw log line on once; the lines written by the stream."""
-    root = scratch_path(spark, "stream_dedup_log_lines")
-    stream = distinct_lines_stream(table_stream(spark, tables, "log_lines"))
-    run_available(stream.writeStream.format("parquet").option("path", f"{root}/lines"), f"{root}/_checkpoint")
-    return read_or_empty(spark, f"{root}/lines", "body string")
+    job = DistinctLines(scratch_path(spark, "stream_dedup_log_lines"))
+    job.run(table_stream(spark, tables, "log_lines"))
+    return job.result(spark)
 
 
 def stream_users_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Keep a users table current from the raw log stream; the table after the stream is drained."""
-    root = scratch_path(spark, "stream_users_upsert")
-    newest = newest_user_rows(table_stream(spark, tables, "log_lines"))
-    writer = newest.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{root}/users", ["user_id"]))
-    run_available(writer, f"{root}/_checkpoint")
-    return read_upserted(spark, f"{root}/users", USERS)
+    job = UsersUpsert(scratch_path(spark, "stream_users_upsert"))
+    job.run(table_stream(spark, tables, "log_lines"))
+    return job.result(spark)
