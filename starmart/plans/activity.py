@@ -254,29 +254,30 @@ def _newest_first_order(columns: list[str]) -> list[Column]:
 def rank_recent(events: DataFrame) -> DataFrame:
     """Every row with row_num, its position within its userId from newest to oldest."""
     sliced = sorted_slices(events, ["userId"], _newest_first_order(EVENT_COLUMNS))
-    return drop_slice_columns(scan(sliced, row_number="row_num")).select(*EVENT_COLUMNS, "row_num")
+    return drop_slice_columns(scan(sliced, ["userId"], row_number="row_num")).select(*EVENT_COLUMNS, "row_num")
 
 
 def gap_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per signed-in user, sessions split where ts jumps by more than ``gap_ms``: start, end, rows, plays.
 
-    The previous ts of each row marks session starts; a running maximum of
-    those starts then labels every row with its session.  Both are ordered
-    scans over the same sorted slices.
+    The previous ts of each row marks session starts; a running count of
+    those starts then numbers every row's session.  Both are ordered scans
+    over the same sorted slices, with the marked rows checkpointed between.
     """
     rows = events.where(known_user(events) & F.col("ts").isNotNull()).select(
         "userId", "ts", (F.col("page") == F.lit("NextSong")).alias("_play")
     )
     sliced = sorted_slices(rows, ["userId"], [F.col("ts").asc()])
-    with_prev = scan(sliced, previous=["ts"])
-    starts = with_prev.withColumn(
-        "_start",
-        F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > F.lit(gap_ms)), F.col("ts")),
-    ).drop("prev_ts")
-    labelled = scan(starts, running_max=["_start"])
-    return labelled.groupBy(F.col("userId").alias("user_id"), F.col("max__start").alias("session_start")).agg(
-        F.max("ts").alias("session_end"), _count().alias("events"), _count(F.col("_play")).alias("plays")
-    )
+    with_prev = scan(sliced, ["userId"], previous=["ts"])
+    starts = with_prev.select(
+        *sliced.columns,
+        (F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > F.lit(gap_ms))).cast("long").alias("_new"),
+    ).checkpoint(eager=True)
+    numbered = scan(starts, ["userId"], running_sum=["_new"])
+    return numbered.groupBy(F.col("userId").alias("user_id"), F.col("sum__new").alias("_session")).agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), _count().alias("events"),
+        _count(F.col("_play")).alias("plays"),
+    ).drop("_session")
 
 
 def user_level_history(events: DataFrame) -> DataFrame:
@@ -285,9 +286,13 @@ def user_level_history(events: DataFrame) -> DataFrame:
         "userId", "ts", "level"
     )
     sliced = sorted_slices(rows, ["userId"], [F.col("ts").asc(), F.col("level").asc()])
-    with_prev = scan(sliced, previous=["level"])
-    starts = with_prev.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level"))).drop("prev_level")
-    periods = scan(starts, following=["ts"])
+    with_prev = scan(sliced, ["userId"], previous=["level"])
+    starts = (
+        with_prev.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")))
+        .drop("prev_level")
+        .checkpoint(eager=True)
+    )
+    periods = scan(starts, ["userId"], following=["ts"])
     return periods.select(
         F.col("userId").alias("user_id"),
         F.col("ts").alias("valid_from"),
@@ -303,7 +308,7 @@ def user_location_changes(events: DataFrame) -> DataFrame:
         "userId", "ts", "location"
     )
     sliced = sorted_slices(rows, ["userId"], [F.col("ts").asc(), F.col("location").asc()])
-    with_prev = scan(sliced, previous=["location"])
+    with_prev = scan(sliced, ["userId"], previous=["location"])
     return with_prev.where(F.col("prev_location").isNotNull() & (F.col("prev_location") != F.col("location"))).select(
         F.col("userId").alias("user_id"),
         F.col("ts").alias("changed_at"),
@@ -322,7 +327,7 @@ def session_transitions(events: DataFrame) -> DataFrame:
     rows = p.distinct().select("userId", "sessionId", "ts", "itemInSession", "song", "artist")
     order = [F.col("ts").asc(), F.col("itemInSession").asc_nulls_last(), F.col("song").asc(), F.col("artist").asc()]
     sliced = sorted_slices(rows, ["userId", "sessionId"], order)
-    nexts = scan(sliced, following=["song", "artist"])
+    nexts = scan(sliced, ["userId", "sessionId"], following=["song", "artist"])
     return nexts.where(F.col("next_song").isNotNull()).select(
         F.col("song").alias("from_song"),
         F.col("artist").alias("from_artist"),
