@@ -8,9 +8,10 @@ session's checkpoint folder, so a lost executor recomputes at most a few steps.
   round takes, per song, the smallest label of its listeners and, per user, the
   smallest label of its songs; both are map-side-combined aggregations.  It
   runs until no label changes.
-* PageRank: power iteration over the weighted track-transition graph, with
-  the rank of tracks without out-edges spread evenly, until the total change
-  is below a tolerance.
+* PageRank: power iteration over the weighted track-transition graph (tracks
+  numbered densely, so joins are on integers), with the rank of tracks
+  without out-edges spread evenly, until the total change is below a
+  tolerance.
 * Similar listeners: MinHash signatures of each user's song set, banded into
   buckets (locality-sensitive hashing); users sharing a bucket are candidates,
   and the Jaccard similarity of every candidate pair is then computed exactly.
@@ -21,13 +22,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.identity import with_dense_ids
 from starmart.plans.activity import song_transitions
 from starmart.plans.star import fact_rows
 from starmart.sources.tables import activity_log, song_catalog
 
 DAMPING = 0.85
-PAGERANK_TOLERANCE = 1e-10
-STEPS_PER_CHECK = 4
+PAGERANK_TOLERANCE = 1e-11
+STEPS_PER_CHECK = 5
 MINHASH_BANDS = 40
 MINHASH_ROWS = 4
 MIN_SONGS = 5
@@ -60,66 +62,80 @@ def listener_components(fact: DataFrame) -> DataFrame:
 
 
 def transition_graph(transitions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(nodes, edges)``: every track in any transition, and weighted edges between different tracks.
+    """``(nodes, edges)``: every track in any transition with a dense integer id, and weighted edges.
 
-    ``edges`` holds ``src, dst, p`` with ``p = w / W(src)``, the share of the
-    source's out-weight; ``nodes`` holds ``node`` and ``has_out``.
+    ``nodes`` holds ``id, song, artist``; ``edges`` holds ``src, dst, p`` between
+    different tracks, with ``p = w / W(src)`` the share of the source's
+    out-weight.  Ids are assigned by the distributed dense numbering, so the
+    iterations join on integers instead of text.
     """
-    t = transitions.select(
-        F.struct(F.col("from_song").alias("song"), F.col("from_artist").alias("artist")).alias("src"),
-        F.struct(F.col("to_song").alias("song"), F.col("to_artist").alias("artist")).alias("dst"),
-        F.col("cnt").cast("double").alias("w"),
-    )
-    nodes = t.select(F.col("src").alias("node")).union(t.select(F.col("dst").alias("node"))).distinct()
-    edges = t.where(F.col("src") != F.col("dst"))
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    edges = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
-    nodes = nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")
+    ends = transitions.select(F.col("from_song").alias("song"), F.col("from_artist").alias("artist")).union(
+        transitions.select(F.col("to_song").alias("song"), F.col("to_artist").alias("artist"))
+    ).distinct()
+    nodes = with_dense_ids(ends, "id", ["song", "artist"]).checkpoint(eager=True)
+    src = nodes.select(F.col("id").alias("src"), F.col("song").alias("from_song"), F.col("artist").alias("from_artist"))
+    dst = nodes.select(F.col("id").alias("dst"), F.col("song").alias("to_song"), F.col("artist").alias("to_artist"))
+    weighted = (
+        transitions.join(src, ["from_song", "from_artist"])
+        .join(dst, ["to_song", "to_artist"])
+        .where(F.col("src") != F.col("dst"))
+        .select("src", "dst", F.col("cnt").cast("double").alias("w"))
     )
+    out_weight = weighted.groupBy("src").agg(F.sum("w").alias("_W"))
+    edges = weighted.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
     return nodes, edges
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = PAGERANK_TOLERANCE) -> DataFrame:
-    """``node, rank`` solving r = (1-d)/N + d * (sum of r(u) p(u,v) + D/N); ranks sum to 1.
-
-    Runs power iteration from the uniform vector until the L1 change over
-    :data:`STEPS_PER_CHECK` steps falls below ``tol``.
+    """``id, rank`` solving r = (1-d)/N + d * (sum of r(u) p(u,v) + D/N); ranks sum to 1.
+
+    The rank of tracks without out-edges (D) is spread evenly, which makes the
+    solution proportional to the solution x of the linear system
+    x = 1/N + d * (sum of x(u) p(u,v)), where such tracks simply pass nothing
+    on.  Power iteration on x needs no global sum per step, and a track
+    without in-edges keeps x = 1/N, so only tracks with in-edges are carried:
+    each step is one join of the edges to x and one aggregation by target.
+    The ranks are x divided by its total.  Steps run in blocks of
+    :data:`STEPS_PER_CHECK` per job, each block ending in a checkpoint, until
+    a block changes x by less than ``tol`` of its total (L1).
     """
-    nodes = nodes.checkpoint(eager=True)
     edges = edges.checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+        return nodes.select("id", F.lit(0.0).alias("rank"))
+    base = 1.0 / n
+
+    def step(x: DataFrame) -> DataFrame:
+        sources = x.select(F.col("id").alias("src"), "x")
+        return (
+            edges.join(sources, "src", "left")
+            .groupBy(F.col("dst").alias("id"))
+            .agg((F.lit(base) + F.lit(damping) * F.sum(F.coalesce("x", F.lit(base)) * F.col("p"))).alias("x"))
+        )
+
+    x = edges.select(F.col("dst").alias("id")).distinct().select("id", F.lit(base).alias("x")).checkpoint(eager=True)
     while True:
-        previous = ranks
+        previous = x
         for _ in range(STEPS_PER_CHECK):
-            dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-            contrib = (
-                edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-            )
-            ranks = ranks.select("node", "has_out").join(contrib, "node", "left").select(
-                "node", "has_out",
-                (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
-            )
-        ranks = ranks.checkpoint(eager=True)
-        delta = (
-            ranks.join(previous.select("node", F.col("rank").alias("_old")), "node")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
-            .first()[0]
+            x = step(x)
+        x = x.checkpoint(eager=True)
+        change, reached = (
+            x.join(previous.select("id", F.col("x").alias("_old")), "id")
+            .agg(F.sum(F.abs(F.col("x") - F.col("_old"))), F.sum("x"))
+            .first()
         )
-        if delta is None or delta < tol:
-            return ranks.select("node", "rank")
+        held = x.count()
+        total = reached + (n - held) * base
+        if change < tol * total:
+            return nodes.join(x, "id", "left").select(
+                "id", (F.coalesce("x", F.lit(base)) / F.lit(total)).alias("rank")
+            )
 
 
 def track_pagerank(events: DataFrame) -> DataFrame:
     """PageRank of every track (song, artist) in the within-session transition graph."""
     nodes, edges = transition_graph(song_transitions(events))
-    ranks = pagerank(nodes, edges)
-    return ranks.select(F.col("node.song").alias("song"), F.col("node.artist").alias("artist"), "rank")
+    return pagerank(nodes, edges).join(nodes, "id").select("song", "artist", "rank")
 
 
 # -- similar listeners ---------------------------------------------------------------
