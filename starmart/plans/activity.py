@@ -24,6 +24,7 @@ from starmart.operators.lookup import lookup
 from starmart.operators.sequence import drop_slice_columns, scan, sorted_slices
 from starmart.plans.star import plays
 from starmart.schemas import STAGING_EVENTS
+from starmart.session import scratch_path
 from starmart.sources.tables import activity_log
 
 # Silence between two records of a user, in ms, that starts a new session.
@@ -570,8 +571,10 @@ def gap_sessions_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def user_level_history_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Each user's free and paid periods, the newest marked current."""
-    return user_level_history(activity_log(spark, tables))
+    """Write each user's free and paid periods, the newest marked current, and return the written table."""
+    path = scratch_path(spark, "user_level_history")
+    user_level_history(activity_log(spark, tables)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def user_location_changes_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -111,13 +111,16 @@ def append_with_continued_ids(wh: Warehouse, earlier: DataFrame, later: DataFram
 
 
 def append_songplay_continue_ids(spark: SparkSession, tables: str) -> DataFrame:
-    """Write the fact rows before 2026-01-01, then append the rest after the current maximum id."""
+    """Write the fact rows before 2026-01-01, then append those from then on after the current maximum id.
+
+    Rows without a start time belong to neither batch.
+    """
     events, catalog = _inputs(spark, tables)
     fact = star.fact_rows(events, catalog)
     wh = Warehouse.fresh(spark, "append")
     wh.create_tables(["songplay"])
     earlier = fact.where(F.col("start_time") < BATCH_CUTOFF_MS)
-    later = fact.where(~(F.col("start_time") < BATCH_CUTOFF_MS) | F.col("start_time").isNull())
+    later = fact.where(F.col("start_time") >= BATCH_CUTOFF_MS)
     return append_with_continued_ids(wh, earlier, later)
 
 
@@ -322,4 +325,12 @@ SELECT user_id, first_name, last_name, gender, level FROM ranked
 WHERE rn = 1 AND (in_batch OR user_id NOT IN (SELECT user_id FROM ranked WHERE in_batch))
 """
 
+APPEND_SONGPLAY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY start_time, user_id NULLS LAST, level NULLS LAST, song_id NULLS LAST,
+         artist_id NULLS LAST, session_id NULLS LAST, location NULLS LAST, user_agent NULLS LAST) - 1 AS BIGINT)
+         AS songplay_id, *
+FROM ({star.FACT_ROWS_SQL}) fact
+WHERE start_time IS NOT NULL
+"""
+
 PRIMARY_KEY_AUDIT_COLUMNS = "table_name string, key_column string, row_count bigint, null_keys bigint, duplicated_keys bigint"
