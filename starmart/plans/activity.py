@@ -87,6 +87,24 @@ def page_views_daily(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_listening_seconds(events: DataFrame) -> DataFrame:
+    """Per UTC day and level at play time: plays, seconds played (64-bit sum of lengths) and listeners.
+
+    Plays count whether or not the catalog knows the song.  Summed first per
+    (day, level, user), so listeners need no distinct aggregate.
+    """
+    p = plays(events).where(F.col("ts").isNotNull())
+    per_user = p.groupBy(utc_date("ts").alias("day"), "level", "userId").agg(
+        _count().alias("_n"), F.sum(F.col("length").cast("double")).alias("_s")
+    )
+    known = F.col("userId").isNotNull() & (F.col("userId") != F.lit(""))
+    return per_user.groupBy("day", "level").agg(
+        F.sum("_n").cast("long").alias("plays"),
+        F.sum("_s").alias("seconds"),
+        _count(known).cast("long").alias("listeners"),
+    )
+
+
 # -- per session and per user ---------------------------------------------------
 
 
@@ -362,6 +380,12 @@ SELECT {UTC_DAY} AS day, page, count(*) AS views,
 FROM activity_log WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
+DAILY_LISTENING_SECONDS_SQL = f"""
+SELECT {UTC_DAY} AS day, level, count(*) AS plays, sum(CAST(length AS DOUBLE)) AS seconds,
+       count(DISTINCT CASE WHEN {KNOWN} THEN userId END) AS listeners
+FROM activity_log WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY 1, 2
+"""
+
 SESSION_SUMMARY_SQL = """
 SELECT userId AS user_id, sessionId AS session_id, min(ts) AS first_ts, max(ts) AS last_ts,
        max(ts) - min(ts) AS duration_ms, count(*) AS events,
@@ -515,6 +539,11 @@ def page_views_daily_report(spark: SparkSession, tables: str) -> DataFrame:
     return page_views_daily(activity_log(spark, tables))
 
 
+def daily_listening_seconds_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Plays, seconds played and listeners per UTC day and level."""
+    return daily_listening_seconds(activity_log(spark, tables))
+
+
 def session_summary_report(spark: SparkSession, tables: str) -> DataFrame:
     """Start, end, length, rows and plays of each app session."""
     return session_summary(activity_log(spark, tables))

@@ -18,6 +18,7 @@ EVENT_REPORTS = [
     ("daily_active_users", activity.daily_active_users, activity.DAILY_ACTIVE_USERS_SQL),
     ("page_views_daily", activity.page_views_daily, activity.PAGE_VIEWS_DAILY_SQL),
     ("session_summary", activity.session_summary, activity.SESSION_SUMMARY_SQL),
+    ("daily_listening_seconds", activity.daily_listening_seconds, activity.DAILY_LISTENING_SECONDS_SQL),
     ("listening_time", activity.listening_time, activity.LISTENING_TIME_SQL),
     ("repeat_listens", activity.repeat_listens, activity.REPEAT_LISTENS_SQL),
     ("first_play", activity.first_play_per_user, activity.FIRST_PLAY_SQL),
