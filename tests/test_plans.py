@@ -3,14 +3,21 @@ filters pushed into the Parquet scan and only the needed columns read."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from starmart.plans import activity, estimates, quality, reports, star
 from starmart.sources.tables import activity_log, song_catalog
 
 BANNED = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(df, mode: str = "simple") -> str:
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
 
 
 def _reports(spark, folder):
@@ -45,9 +52,7 @@ def test_no_python_rows_cartesian_or_global_windows(spark, small_dir):
 
 def test_play_filter_and_columns_reach_the_scan(spark, small_dir):
     df = reports.top_locations(star.fact_rows(activity_log(spark, small_dir), song_catalog(spark, small_dir)))
-    scans = [line for line in df._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).splitlines()
-        if "PushedFilters" in line or "ReadSchema" in line]
+    scans = [line for line in _plan(df, "formatted").splitlines() if "PushedFilters" in line or "ReadSchema" in line]
     text = "\n".join(scans)
     assert "EqualTo(page,NextSong)" in text
     assert "ReadSchema: struct<artist:string,length:float,location:string,page:string,song:string>" in text

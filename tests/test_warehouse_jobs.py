@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,7 +46,10 @@ def test_bucketed_tables_read_back_unchanged(spark, small_dir):
     users = star.users_table(events)
     assert rows_of(spark.table(wh.write_bucketed("users", users, 4))) == rows_of(users)
     joined = spark.table(target).groupBy("song").count()
-    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        joined.explain()
+    assert "Exchange" not in out.getvalue()
 
 
 def test_partitioned_fact_rewrites_one_month(spark, small_dir):
