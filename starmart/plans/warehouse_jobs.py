@@ -7,7 +7,6 @@ DataFrame over what it wrote.
 
 from __future__ import annotations
 
-import random
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,7 +167,6 @@ def load_warehouse(spark: SparkSession, tables: str, label: str) -> Warehouse:
 
 def preview(wh: Warehouse, n: int = 10, seed: int | None = None, show: bool = True) -> DataFrame:
     """Print ``n`` uniformly drawn rows of each table; return ``table_name, shown_rows``."""
-    seed = random.SystemRandom().randrange(1 << 31) if seed is None else seed
     counts = []
     for name in WAREHOUSE_TABLES:
         sample = sample_rows(wh.table(name), n, seed)

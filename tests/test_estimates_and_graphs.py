@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -198,3 +201,22 @@ def test_churn_scores_every_user_with_a_probability(spark, tables_dir):
     scores = learning.churn_model_scores(learning.churn_features(activity_log(spark, tables_dir))).toPandas()
     assert scores.user_id.is_unique and scores.probability.between(0, 1).all()
     assert scores[scores.churned].probability.mean() > scores[~scores.churned].probability.mean()
+
+
+def test_unseeded_sample_needs_no_shuffle(spark, odd_dir):
+    catalog = song_catalog(spark, odd_dir)
+    sample = sample_rows(catalog, 10)
+    rows = {repr(r) for r in catalog.collect()}
+    got = sample.collect()
+    assert len(got) == 10 and {repr(r) for r in got} <= rows
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        sample.explain()
+    assert "TakeOrderedAndProject" in out.getvalue() and "Exchange hashpartitioning" not in out.getvalue()
+
+
+def test_unseeded_sample_is_uniform_over_copies(spark):
+    # Row "a" is stored three times and "b".."e" once: each of the 7 rows should be drawn equally often.
+    df = spark.createDataFrame([("a",)] * 3 + [(c,) for c in "bcde"], "v string")
+    draws = pd.Series([r.v for _ in range(150) for r in sample_rows(df, 2).collect()])
+    assert abs((draws == "a").mean() - 3 / 7) < 0.08
