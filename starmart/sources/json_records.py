@@ -26,7 +26,8 @@ TOO_LONG = "too_long"
 BAD_YEAR = "bad_year"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_INTEGRAL_DECIMAL = r"^DECIMAL\(\d+,0\)$"
+# A JSON text that parses as one value and starts with '{' after JSON white space is an object.
+_OBJECT_START = r"^[ \t\n\r]*\{"
 _SQL_TYPE = {
     T.IntegerType: "int",
     T.LongType: "bigint",
@@ -69,7 +70,7 @@ def key_path(name: str) -> str:
 def _check(kind: Column, sub: Column, typed: Column, data_type: T.DataType, booleans_as_text: bool) -> Extracted:
     """Presence, value and type error of one key, from its sub-variant, its kind and its typed read."""
     present = sub.isNotNull() & (kind != F.lit("VOID"))
-    is_integer = kind.isin(*_INTEGER_TYPES) | kind.rlike(_INTEGRAL_DECIMAL)
+    is_integer = kind.isin(*_INTEGER_TYPES) | (kind.startswith("DECIMAL(") & kind.endswith(",0)"))
     is_number = is_integer | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
     if isinstance(data_type, (T.IntegerType, T.LongType)):
         storable = is_integer & typed.isNotNull()
@@ -108,7 +109,9 @@ def with_object(df: DataFrame, text: str) -> DataFrame:
         F.try_variant_get(F.col("_wrapped"), "$[0]", "variant").alias("_first"),
         F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull().alias("_single"),
     ).drop("_wrapped")
-    is_object = F.coalesce(F.schema_of_variant(F.col("_first")).startswith("OBJECT") & F.col("_single"), F.lit(False))
+    is_object = F.coalesce(
+        F.col("_first").isNotNull() & F.col("_single") & F.col(text).rlike(_OBJECT_START), F.lit(False)
+    )
     flagged = parts.select("*", is_object.alias(IS_OBJECT)).drop("_single")
     return flagged.select("*", F.when(F.col(IS_OBJECT), F.col("_first")).alias(OBJECT)).drop("_first")
 
