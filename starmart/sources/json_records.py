@@ -116,17 +116,26 @@ def with_object(df: DataFrame, text: str) -> DataFrame:
     return flagged.select("*", F.when(F.col(IS_OBJECT), F.col("_first")).alias(OBJECT)).drop("_first")
 
 
-def with_fields(df: DataFrame, fields: list[T.StructField], booleans_as_text: bool = False) -> DataFrame:
+def with_fields(
+    df: DataFrame, fields: list[T.StructField], booleans_as_text: bool = False, paths: list[str] | None = None
+) -> DataFrame:
     """Add, for each field, its typed value (named as the field), ``_w_<name>`` and ``_k_<name>``.
 
+    The i-th field is read from the i-th JSON path of ``paths`` (bracket
+    notation such as ``$['userId']``); by default each field from the key
+    with exactly its name.
+
     ``_w_`` marks a key whose value the column cannot store and ``_k_`` is the
     JSON kind of the value.  Each step is its own projection over column
     references (look up the key, then read its kind and typed value, then
     check them), which keeps the generated code of every step small enough
     to compile.
     """
+    paths = paths or [key_path(f.name) for f in fields]
+    if len(paths) != len(fields):
+        raise ValueError(f"{len(paths)} JSON paths for {len(fields)} columns")
     looked_up = df.select("*", *[
-        F.try_variant_get(F.col(OBJECT), key_path(f.name), "variant").alias(f"_s_{f.name}") for f in fields
+        F.try_variant_get(F.col(OBJECT), path, "variant").alias(f"_s_{f.name}") for f, path in zip(fields, paths)
     ])
     typed = looked_up.select("*", *[
         c for f in fields for c in (
