@@ -177,6 +177,5 @@ def too_long(values: dict[str, Column], limits: dict[str, int]) -> Column:
     )
 
 
-def guard(condition_message: Column) -> Column:
-    """A filter predicate that raises the given message when it is not NULL, and keeps the row otherwise."""
-    return F.when(condition_message.isNotNull(), F.raise_error(condition_message)).otherwise(F.lit(True))
+class BadInputError(ValueError):
+    """A strict load met a line, object or file it cannot load."""

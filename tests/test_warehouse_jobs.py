@@ -97,3 +97,27 @@ def test_build_fails_naming_the_table(spark, odd_dir):
     with pytest.raises(ConstraintError, match="songplay"):
         warehouse_jobs.append_star(wh, events, catalog, ["songplay"])
     assert wh.table("songplay").count() == 0
+
+
+def test_strict_run_on_clean_raw_input(spark, small_dir):
+    from pyspark.sql import Window
+
+    events = activity_log(spark, small_dir)
+    for f in events.schema.fields:
+        if f.dataType.typeName() == "string":
+            limit = 65535 if f.name == "userAgent" else 1024
+            events = events.where(F.coalesce(F.char_length(f.name) <= limit, F.lit(True)))
+    catalog = song_catalog(spark, small_dir)
+    day = F.date_format(F.date_from_unix_date(F.floor(F.coalesce("ts", F.lit(0)) / 86_400_000).cast("int")), "yyyy-MM-dd")
+    lines = events.select(F.concat(F.lit("log_data/"), day, F.lit("-events-00.json")).alias("file_path"),
+                          F.to_json(F.struct(*events.columns)).alias("body"))
+    lines = lines.select("file_path", F.row_number().over(Window.partitionBy("file_path").orderBy("body")).cast("int").alias("line_no"), "body")
+    files = catalog.select(F.concat(F.lit("song_data/"), F.monotonically_increasing_id().cast("string"), F.lit(".json")).alias("file_path"),
+                           F.to_json(F.struct(*catalog.columns)).alias("body"))
+    folder = scratch_path(spark, "clean_raw")
+    lines.write.parquet(f"{folder}/log_lines.parquet")
+    files.write.parquet(f"{folder}/song_files.parquet")
+    counts = {r["table_name"]: r["row_count"] for r in ingest_jobs.full_etl(spark, folder, show=False).collect()}
+    assert counts["staging_events"] == events.count() and counts["staging_songs"] == catalog.count()
+    assert counts["songplay"] == star.fact_rows(events, catalog).count()
+    assert counts["time"] == star.time_table(events).count()
