@@ -72,13 +72,15 @@ def newest_user_rows(lines: DataFrame) -> DataFrame:
     """Per userId, the values of its loadable line with the greatest ts, as a streaming aggregation.
 
     Lines tied on ts are told apart by their values, so the choice does not
-    depend on arrival order.
+    depend on arrival order.  Unusable lines are left out inside the
+    aggregate rather than by a filter above the parse, which the optimizer
+    would otherwise push down by inlining the whole extraction.
     """
-    parsed = log_json.parse_lines(lines).where(~F.col("blank") & F.col("reason").isNull())
-    rows = parsed.where(F.col("ts").isNotNull() & F.col("userId").isNotNull())
+    parsed = log_json.parse_lines(lines)
+    usable = ~F.col("blank") & F.col("reason").isNull() & F.col("ts").isNotNull() & F.col("userId").isNotNull()
     ties = [part.alias(f"_t{i}") for i, part in enumerate(tie_break_desc(*USER_VALUES))]
-    best = F.max(F.struct(F.col("ts"), *ties, *[F.col(v).alias(v) for v in USER_VALUES]))
-    return rows.groupBy("userId").agg(best.alias("_b")).select(
+    best = F.max(F.when(usable, F.struct(F.col("ts"), *ties, *[F.col(v).alias(v) for v in USER_VALUES])))
+    return parsed.groupBy("userId").agg(best.alias("_b")).where(F.col("_b").isNotNull()).select(
         F.col("userId").alias("user_id"),
         F.col("_b.firstName").alias("first_name"),
         F.col("_b.lastName").alias("last_name"),
