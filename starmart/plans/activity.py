@@ -22,10 +22,10 @@ from starmart.functions.time import utc_date, week_monday
 from starmart.operators.aggregates import count_by, latest_per_key, newest_first_parts
 from starmart.operators.lookup import lookup
 from starmart.operators.sequence import drop_slice_columns, scan, sorted_slices
-from starmart.plans.star import plays
+from starmart.plans.star import FACT_ROWS_SQL, fact_rows, plays
 from starmart.schemas import STAGING_EVENTS
 from starmart.session import scratch_path
-from starmart.sources.tables import activity_log
+from starmart.sources.tables import activity_log, song_catalog
 
 # Silence between two records of a user, in ms, that starts a new session.
 SESSION_GAP_MS = 1_800_000
@@ -276,8 +276,8 @@ def rank_recent(events: DataFrame) -> DataFrame:
     return drop_slice_columns(scan(sliced, ["userId"], row_number="row_num")).select(*EVENT_COLUMNS, "row_num")
 
 
-def gap_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Per signed-in user, sessions split where ts jumps by more than ``gap_ms``: start, end, rows, plays.
+def numbered_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Signed-in rows with ts as ``userId, ts, _play, _session``: the user's gap session number of each row.
 
     The previous ts of each row marks session starts; a running count of
     those starts then numbers every row's session.  Both are ordered scans
@@ -293,12 +293,34 @@ def gap_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
         (F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > F.lit(gap_ms))).cast("long").alias("_new"),
     ).checkpoint(eager=True)
     numbered = scan(starts, ["userId"], running_sum=["_new"])
-    return numbered.groupBy(F.col("userId").alias("user_id"), F.col("sum__new").alias("_session")).agg(
+    return numbered.select("userId", "ts", "_play", F.col("sum__new").alias("_session"))
+
+
+def gap_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per signed-in user, sessions split where ts jumps by more than ``gap_ms``: start, end, rows, plays."""
+    return numbered_sessions(events, gap_ms).groupBy(F.col("userId").alias("user_id"), "_session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), _count().alias("events"),
         _count(F.col("_play")).alias("plays"),
     ).drop("_session")
 
 
+def songplay_sessions(events: DataFrame, catalog: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """The fact rows, each with the start of its user's gap session at play time.
+
+    Sessions come from all of the user's rows, any page.  Rows at one ts of a
+    user share a session, so (user, ts) maps to one session start, joined to
+    the fact on user_id and start_time; a fact row of an anonymous or
+    unknown user gets NULL.
+    """
+    numbered = numbered_sessions(events, gap_ms)
+    starts = numbered.groupBy("userId", "_session").agg(F.min("ts").alias("session_start"))
+    labels = numbered.select("userId", "ts", "_session").distinct().join(starts, ["userId", "_session"]).select(
+        F.col("userId").alias("user_id"), F.col("ts").alias("start_time"), "session_start"
+    )
+    fact = fact_rows(events, catalog)
+    return fact.join(labels, ["user_id", "start_time"], "left").select(*fact.columns, "session_start")
+
+
 def user_level_history(events: DataFrame) -> DataFrame:
     """Each signed-in user's free/paid periods: level, valid_from, valid_to (next period's start) and is_current."""
     rows = events.where(known_user(events) & F.col("ts").isNotNull() & F.col("level").isNotNull()).select(
@@ -491,6 +513,21 @@ SELECT userId AS user_id, session_start, max(ts) AS session_end, count(*) AS eve
 FROM s GROUP BY 1, 2
 """
 
+SONGPLAY_SESSIONS_SQL = f"""
+WITH r AS (
+  SELECT userId, ts, lag(ts) OVER (PARTITION BY userId ORDER BY ts) AS prev_ts
+  FROM activity_log WHERE {KNOWN} AND ts IS NOT NULL),
+s AS (SELECT userId, ts, sum(CASE WHEN prev_ts IS NULL OR ts - prev_ts > {SESSION_GAP_MS} THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY userId ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+      FROM r),
+starts AS (SELECT userId, session, min(ts) AS session_start FROM s GROUP BY 1, 2),
+labels AS (SELECT DISTINCT s.userId, s.ts, starts.session_start FROM s JOIN starts USING (userId, session)),
+fact AS ({FACT_ROWS_SQL})
+SELECT f.start_time, f.user_id, f.level, f.song_id, f.artist_id, f.session_id, f.location, f.user_agent,
+       l.session_start
+FROM fact f LEFT JOIN labels l ON l.userId = f.user_id AND l.ts = f.start_time
+"""
+
 USER_LEVEL_HISTORY_SQL = f"""
 WITH r AS (
   SELECT userId, ts, level, lag(level) OVER (PARTITION BY userId ORDER BY ts, level) AS prev_level
@@ -599,6 +636,11 @@ def gap_sessions_report(spark: SparkSession, tables: str) -> DataFrame:
     return gap_sessions(activity_log(spark, tables))
 
 
+def songplay_sessions_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Fact rows labelled with the start of their 30-minute gap session."""
+    return songplay_sessions(activity_log(spark, tables), song_catalog(spark, tables))
+
+
 def user_level_history_report(spark: SparkSession, tables: str) -> DataFrame:
     """Write each user's free and paid periods, the newest marked current, and return the written table."""
     path = scratch_path(spark, "user_level_history")

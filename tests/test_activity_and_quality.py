@@ -93,3 +93,8 @@ def _brute_force_late_lines(folder: str) -> list[tuple]:
 def test_late_lines_match_brute_force(spark, tables_dir):
     got = sorted(tuple(r) for r in quality.late_lines(log_lines(spark, tables_dir)).collect())
     assert got == _brute_force_late_lines(tables_dir)
+
+
+def test_songplay_sessions_match_sql(spark, odd_dir):
+    events, catalog = activity_log(spark, odd_dir), song_catalog(spark, odd_dir)
+    assert_same_rows(activity.songplay_sessions(events, catalog), odd_dir, activity.SONGPLAY_SESSIONS_SQL)
