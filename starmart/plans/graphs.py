@@ -28,7 +28,7 @@ from starmart.plans.star import fact_rows
 from starmart.sources.tables import activity_log, song_catalog
 
 DAMPING = 0.85
-PAGERANK_TOLERANCE = 1e-11
+PAGERANK_TOLERANCE = 1e-9
 STEPS_PER_CHECK = 5
 MINHASH_BANDS = 40
 MINHASH_ROWS = 4
