@@ -17,8 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import WHITE_SPACE, keep_listed, read_table, stored, text_key, whole_text
-from starmart.session import ship_with_tasks
+from starmart.llm.rows import WHITE_SPACE, keep_listed, read_table, text_key, whole_text
+from starmart.session import ship_with_tasks, stored
 
 BLOCK_BYTES = 2048
 

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import read_table, stored, whole_text
+from starmart.llm.rows import read_table, whole_text
+from starmart.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Mean weights of the sources in code-point order, repeating.

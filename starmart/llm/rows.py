@@ -1,12 +1,10 @@
-"""Row helpers shared by the corpus operators: reading tables, row keys and scratch tables."""
+"""Row helpers shared by the corpus operators: reading tables and telling rows apart."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import scratch_path
-
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -21,17 +19,6 @@ def whole_text(text: str = "text") -> Column:
     return F.coalesce(F.col(text).cast("string"), F.lit(""))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    The result has no lineage, so a lost executor costs no recomputation, and
-    values such as generated ids are fixed from here on.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def keep_listed(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of ``docs`` for each (doc_id, text_key) of ``kept``, with the columns of ``docs``.
 

@@ -20,9 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import read_table, stored, whole_text
+from starmart.llm.rows import read_table, whole_text
 from starmart.llm.word_tokens import WordTokens
-from starmart.session import ship_with_tasks
+from starmart.session import ship_with_tasks, stored
 
 SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
