@@ -6,7 +6,7 @@ import sys
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +37,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/starmart/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint folder and read it back.
+
+    The result has no lineage, so a lost executor costs no recomputation, and
+    values such as generated ids are fixed from here on.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_session(
     master: str = "local[*]", app_name: str = "starmart", conf: dict[str, str] | None = None
 ) -> SparkSession:
