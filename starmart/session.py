@@ -48,6 +48,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Stored tables that a job needs for a while; ``clear`` empties them all."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.tables = spark, []
+
+    def store(self, df: DataFrame, label: str) -> DataFrame:
+        """Like ``stored``, and remembered for ``clear``."""
+        path = scratch_path(self.spark, label)
+        df.write.parquet(path)
+        self.tables.append((path, df.schema))
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Free the disk; no DataFrame that reads these tables may be used afterwards."""
+        for path, schema in self.tables:
+            self.spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(path)
+        self.tables = []
+
+
 def build_session(
     master: str = "local[*]", app_name: str = "starmart", conf: dict[str, str] | None = None
 ) -> SparkSession:
