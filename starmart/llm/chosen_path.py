@@ -22,7 +22,7 @@ from starmart.llm import shingles
 from starmart.llm.rows import keep_listed, read_table, text_key, whole_text
 from starmart.llm.shingles import mixed, shingle_sets
 from starmart.operators.components import connected_components
-from starmart.session import ship_with_tasks, stored
+from starmart.session import Scratch, ship_with_tasks, stored
 
 FLOOR = 0.8
 MISSED = 0.001
@@ -175,7 +175,7 @@ def _compare(similar: Callable[[pd.DataFrame], np.ndarray]):
     return links
 
 
-def linked_sets(buckets: DataFrame, sets: DataFrame, similar: Callable[[pd.DataFrame], np.ndarray], block: int = BLOCK) -> DataFrame:
+def linked_sets(buckets: DataFrame, sets: DataFrame, similar: Callable[[pd.DataFrame], np.ndarray], scratch: Scratch, block: int = BLOCK) -> DataFrame:
     """Compare all sets that share a bucket: rows (set_id, near, links), several for one set.
 
     ``buckets`` has (path, set_id), ``sets`` has (set_id, copies) and what
@@ -188,7 +188,7 @@ def linked_sets(buckets: DataFrame, sets: DataFrame, similar: Callable[[pd.DataF
     sizes = buckets.groupBy("path").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("who")).where("n > 1")
     # buckets with the same members say the same
     told = sizes.groupBy("n", "who").agg(F.min("path").alias("path")).select("path", F.ceil(F.col("n") / block).cast("int").alias("parts"))
-    wanted = stored(buckets.join(told, "path"), "buckets")
+    wanted = scratch.store(buckets.join(told, "path"), "buckets")
     by_set = wanted.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("path", "parts"))).alias("in"))
     a, b = F.least("part", "other"), F.greatest("part", "other")
     rows = (
@@ -233,14 +233,15 @@ def near_duplicates(
         rows.where("set_id is not null").groupBy("set_id").agg(F.count("*").alias("copies"), F.min(order).alias("first")),
         "distinct-sets",
     )
+    scratch = Scratch(docs.sparkSession)
     steps = reps.select(F.explode("first.paths").alias("path"), "set_id")
     crowded = lambda df: df.join(df.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"), "path")
-    steps = stored(crowded(steps), "paths")
+    steps = scratch.store(crowded(steps), "paths")
 
     one_text = reps.join(steps.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "first.doc_id", "first.text_key")
     same_row = keyed["text_key"].eqNullSafe(one_text["text_key"]) & keyed["doc_id"].eqNullSafe(one_text["doc_id"])
     texts = keyed.join(one_text, same_row).select("set_id", "text")
-    sets = stored(texts.mapInPandas(_sets(words), "set_id long, tokens binary"), "sets").dropDuplicates(["set_id"])
+    sets = scratch.store(texts.mapInPandas(_sets(words), "set_id long, tokens binary"), "sets").dropDuplicates(["set_id"])
 
     done = steps.where(F.col("n") <= block).select("path", "set_id")
     large = steps.where(F.col("n") > block)
@@ -248,11 +249,12 @@ def near_duplicates(
         if large.isEmpty():
             break
         walking = large.groupBy("set_id").agg(F.collect_list("path").alias("paths")).join(sets, "set_id")
-        steps = stored(crowded(walking.mapInPandas(_next_steps(floor), "path long, set_id long")), "paths")
+        steps = scratch.store(crowded(walking.mapInPandas(_next_steps(floor), "path long, set_id long")), "paths")
         done = done.union(steps.where(F.col("n") <= block).select("path", "set_id"))
         large = steps.where(F.col("n") > block)
     buckets = done.union(large.select("path", "set_id"))
-    found = stored(linked_sets(buckets, sets.join(reps.select("set_id", "copies"), "set_id"), _alike(floor), block), "links")
+    found = stored(linked_sets(buckets, sets.join(reps.select("set_id", "copies"), "set_id"), _alike(floor), scratch, block), "links")
+    scratch.clear()
 
     classes = connected_components(found.select(F.col("set_id").alias("a"), F.col("near").alias("b")))
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))

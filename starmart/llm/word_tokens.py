@@ -7,6 +7,7 @@ of a text are the ids of its words in a row.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 
@@ -14,6 +15,13 @@ import numpy as np
 REMEMBERED_WORDS = 600_000
 
 
+#: A full stop or comma that ends a word; it is a token of its own wherever it stands after a letter.
+_STOP = re.compile(rb"[.,](?<=[a-z].)(?=[ \n])")
+#: How the vocabulary writes the 256 bytes: printable ones as they are, the rest from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_LETTERS = {b: 0x100 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class WordTokens(dict):
     """Maps a word, as UTF-8 bytes, to its number; ``ids`` holds the ids of all numbered words."""
 
@@ -40,26 +48,47 @@ class WordTokens(dict):
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _ids_of(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word, many words in one text, told apart by a mark that stands alone."""
+        ids, parts = self._encode(" \x01 ".join(words)), [[]]
+        for token in ids:
+            if token == self.mark[0]:
+                parts.append([])
+            else:
+                parts[-1].append(token)
+        if len(self.mark) == 1 and len(parts) == len(words):
+            return parts
+        return [self._encode(w) for w in words]  # a word holds the mark itself
+
     def _learn(self) -> None:
-        """Tokenise the new words, many in one text, told apart by a mark that stands alone."""
-        for k in range(0, len(self.new), 4096):
-            words = [w.decode("utf-8", "replace") for w in self.new[k : k + 4096]]
-            ids = np.array(self._encode(" \x01 ".join(words)), np.uint32)
-            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids))
-            if len(self.mark) != 1 or len(ends) != len(words):  # a word holds the mark itself
-                parts = [np.array(self._encode(w), np.uint32) for w in words]
+        """Tokenise the new words.
+
+        A word of Latin letters is one unit to the vocabulary's merges and skips
+        the splitting that other words need.
+        """
+        tokenize, parts, rest = self.tokenizer.model.tokenize, [], []
+        for k, raw in enumerate(self.new):
+            word = raw.decode("utf-8", "replace").lower()
+            if word.isalpha() and max(word) < "\u0250":
+                letters = word if word.isascii() else word.encode().decode("latin-1").translate(_LETTERS)
+                parts.append([token.id for token in tokenize(letters)])
             else:
-                parts = None
-            lengths = np.array([len(p) for p in parts]) if parts else np.diff(ends, prepend=-1) - 1
-            flat = np.concatenate(parts) if parts else np.delete(ids, ends[:-1])
-            while self.used + len(flat) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            while self.known + len(words) > len(self.start):
-                self.start, self.length = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.length))
-            self.ids[self.used : self.used + len(flat)] = flat
-            new = slice(self.known, self.known + len(words))
-            self.length[new], self.start[new] = lengths, self.used + np.cumsum(lengths) - lengths
-            self.used, self.known = self.used + len(flat), self.known + len(words)
+                parts.append([])
+                rest.append(k)
+        for k in range(0, len(rest), 4096):
+            some = rest[k : k + 4096]
+            for at, ids in zip(some, self._ids_of([self.new[j].decode("utf-8", "replace") for j in some]), strict=True):
+                parts[at] = ids
+        lengths = np.array(list(map(len, parts)), np.int64)
+        flat = np.array([token for ids in parts for token in ids], np.uint32)
+        while self.used + len(flat) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while self.known + len(parts) > len(self.start):
+            self.start, self.length = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.length))
+        self.ids[self.used : self.used + len(flat)] = flat
+        new = slice(self.known, self.known + len(parts))
+        self.length[new], self.start[new] = lengths, self.used + np.cumsum(lengths) - lengths
+        self.used, self.known = self.used + len(flat), self.known + len(parts)
         self.new = []
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +98,7 @@ class WordTokens(dict):
         numbers: list[int] = []
         word_ends = np.zeros(len(texts), np.int64)
         for k, text in enumerate(texts):
-            numbers.extend(map(self.__getitem__, text.encode("utf-8", "replace").split()))
+            numbers.extend(map(self.__getitem__, _STOP.sub(rb" \g<0>", text.encode("utf-8", "replace").lower()).split()))
             numbers.append(0)
             word_ends[k] = len(numbers)
         self._learn()
