@@ -17,13 +17,16 @@ which is broadcast and joined back to the scanned rows.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmart.operators.identity import with_positions
 from starmart.session import ship_with_tasks
@@ -114,6 +117,30 @@ def _local_scan(group, previous, following, sums):
     return scan_partition
 
 
+def _beside_rows(scan_partition, needed: list[str], extra: pa.Schema):
+    """Run a scan on the columns it needs and put its results beside the untouched Arrow rows.
+
+    Only those columns pass through pandas, which would turn NaN into NULL and
+    round large integers beside NULLs.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: deque[pa.RecordBatch] = deque()
+
+        def frames() -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if batch.num_rows:
+                    waiting.append(batch)
+                    yield batch.select(needed).to_pandas()
+
+        for found in scan_partition(frames()):
+            batch = waiting.popleft()
+            added = pa.RecordBatch.from_pandas(found[extra.names], schema=extra, preserve_index=False)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added.columns], [*batch.schema.names, *extra.names])
+
+    return run
+
+
 def scan(
     sliced: DataFrame,
     group: Sequence[str],
@@ -137,8 +164,10 @@ def scan(
     extra += [T.StructField(f"prev_{c}", schema[c].dataType) for c in previous]
     extra += [T.StructField(f"next_{c}", schema[c].dataType) for c in following]
     extra += [T.StructField(f"_sum_{c}", T.LongType()) for c in running_sum]
-    local = sliced.sortWithinPartitions("_pos").mapInPandas(
-        _local_scan(group, previous, following, running_sum), T.StructType(list(schema.fields) + extra)
+    needed = list(dict.fromkeys([*group, *previous, *following, *running_sum, "_pid", "_pos"]))
+    local = sliced.sortWithinPartitions("_pos").mapInArrow(
+        _beside_rows(_local_scan(group, previous, following, running_sum), needed, to_arrow_schema(T.StructType(extra))),
+        T.StructType(list(schema.fields) + extra),
     )
 
     # Groups that may cross a partition boundary: each partition's first and last group.

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 from starmart.functions.time import utc_date, week_monday
 from starmart.operators.aggregates import count_by, latest_per_key, newest_first_parts
-from starmart.operators.lookup import lookup
 from starmart.operators.sequence import drop_slice_columns, scan, sorted_slices
 from starmart.plans.star import FACT_ROWS_SQL, fact_rows, plays
 from starmart.schemas import STAGING_EVENTS
@@ -183,7 +182,7 @@ def churned_users(events: DataFrame) -> DataFrame:
         "userId", F.col("_c.ts").alias("churn_ts"), F.col("_c.level").alias("level")
     )
     p = plays(signed).where(F.col("ts").isNotNull()).select("userId", "ts")
-    before = lookup(p, churn.select("userId", "churn_ts"), "userId").where(F.col("ts") < F.col("churn_ts"))
+    before = p.join(churn.select("userId", "churn_ts"), "userId").where(F.col("ts") < F.col("churn_ts"))
     counts = before.groupBy("userId").agg(_count().alias("plays_before"))
     return churn.join(counts, "userId", "left").select(
         F.col("userId").alias("user_id"), "churn_ts", "level",

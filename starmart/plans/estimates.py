@@ -32,9 +32,9 @@ HEAVY_HITTER_COUNTERS = 2_000
 HEAVY_HITTER_SUPPORT = 0.01
 
 
-def approx_distinct(column: str, lg_k: int = HLL_LG_K) -> F.Column:
-    """Estimated number of distinct non-NULL values of ``column``."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
+def approx_distinct(column: str | F.Column, lg_k: int = HLL_LG_K) -> F.Column:
+    """Estimated number of distinct non-NULL values of ``column``; the sketch skips empty strings."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
 
 
 def approx_daily_active_users(events: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def approx_daily_active_users(events: DataFrame) -> DataFrame:
 
 def approx_listeners_per_song(fact: DataFrame) -> DataFrame:
     """Per song_id of the fact rows, the estimated distinct user_id values ('' counts as one)."""
-    return fact.groupBy("song_id").agg(approx_distinct("user_id").alias("listeners"))
+    return fact.groupBy("song_id").agg(approx_distinct(F.concat(F.lit("u"), "user_id")).alias("listeners"))
 
 
 def approx_session_length_quantiles(events: DataFrame) -> DataFrame:

@@ -4,10 +4,9 @@ All three iterate or join DataFrames; no graph is ever gathered on the driver
 or in one task.  Iterations cut their lineage with ``checkpoint()`` into the
 session's checkpoint folder, so a lost executor recomputes at most a few steps.
 
-* Communities: min-label propagation over the bipartite user-song graph.  Each
-  round takes, per song, the smallest label of its listeners and, per user, the
-  smallest label of its songs; both are map-side-combined aggregations.  It
-  runs until no label changes.
+* Communities: connected components of the bipartite user-song graph, found by
+  contracting paths to stars, in a number of rounds that grows with the
+  logarithm of the longest path.
 * PageRank: power iteration over the weighted track-transition graph (tracks
   numbered densely, so joins are on integers), with the rank of tracks
   without out-edges spread evenly, until the total change is below a
@@ -22,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.components import connected_components
 from starmart.operators.identity import with_dense_ids
 from starmart.plans.activity import song_transitions
 from starmart.plans.star import fact_rows
@@ -41,21 +41,14 @@ SIMILARITY_FLOOR = 0.5
 
 def listener_components(fact: DataFrame) -> DataFrame:
     """Each user_id of the fact rows with its component: the smallest user_id reachable through shared songs."""
-    edges = fact.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull()).select("user_id", "song_id").distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("user_id").distinct().select("user_id", F.col("user_id").alias("label"))
-    labels = labels.checkpoint(eager=True)
-    while True:
-        song_label = edges.join(labels, "user_id").groupBy("song_id").agg(F.min("label").alias("label"))
-        reached = edges.join(song_label, "song_id").groupBy("user_id").agg(F.min("label").alias("_new"))
-        updated = labels.join(reached, "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("_new", F.col("label"))).alias("label"),
-            (F.col("_new") < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("user_id", "label")
-        if changed == 0:
-            return labels.select("user_id", F.col("label").alias("component"))
+    heard = fact.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
+    # users sort before songs, so the smallest node of a community is a user
+    user, song = F.concat(F.lit("0"), "user_id"), F.concat(F.lit("1"), "song_id")
+    linked = connected_components(heard.select(user.alias("a"), song.alias("b")).distinct())
+    name = lambda node: F.substring(node, 2, F.length(node))
+    return linked.where(F.col("node").startswith("0")).select(
+        name(F.col("node")).alias("user_id"), name(F.col("root")).alias("component")
+    )
 
 
 # -- track PageRank ----------------------------------------------------------------

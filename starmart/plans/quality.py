@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.time import utc_date
+from starmart.functions.time import MS_PER_DAY
 from starmart.operators.aggregates import distinct_rows
 from starmart.operators.sampling import sample_rows
 from starmart.schemas import STAGING_SONGS
@@ -61,14 +61,17 @@ def late_lines(lines: DataFrame) -> DataFrame:
     ts = jr.extract(obj, "ts", T.LongType())
     ts_value = F.when(is_object, ts.value)
     file_day = F.to_date(F.regexp_extract(F.col("file_path"), FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
-    lag_days = F.datediff(file_day, utc_date(ts_value))
+    # 64-bit day numbers: a ts may lie beyond any calendar date
+    rest = ts_value % MS_PER_DAY
+    event_day = F.round((ts_value - rest) / MS_PER_DAY).cast("long") - (rest < 0).cast("long")
+    lag_days = F.unix_date(file_day).cast("long") - event_day
     parsed = lines.select("file_path", ts_value.alias("_ts"), lag_days.alias("_lag"))
     late = F.col("_lag") > 0
     return parsed.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("_ts").alias("timed"),
         F.count(F.when(late, F.lit(1))).alias("late"),
-        F.max(F.when(late, F.col("_lag"))).cast("int").alias("max_late_days"),
+        F.max(F.when(late, F.col("_lag"))).alias("max_late_days"),
     )
 
 

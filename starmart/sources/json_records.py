@@ -49,20 +49,28 @@ class Extracted:
 def parse_single_object(text: Column) -> tuple[Column, Column]:
     """Parse text that must be exactly one complete JSON object.
 
-    Returns ``(object, is_object)``.  The text is parsed inside ``[...]`` so that
-    trailing content (a second object, a fragment) makes the parse fail instead
-    of being ignored.
+    Returns ``(object, is_object)``; see :func:`_sealed`.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(_sealed(text))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    is_object = F.coalesce(
-        F.schema_of_variant(first).startswith("OBJECT") & second.isNull(),
-        F.lit(False),
-    )
+    is_object = F.coalesce(F.schema_of_variant(first).startswith("OBJECT") & _seal_holds(wrapped, text), F.lit(False))
     return first, is_object
 
 
+def _sealed(text: Column) -> Column:
+    """The text as the first of two array elements, the second being the text's own hash.
+
+    The parser ignores whatever follows the first complete array, so trailing
+    content could close the array early.  It can't also supply the hash, which
+    therefore stands in second place only if the text is one complete value.
+    """
+    return F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+
+
+def _seal_holds(wrapped: Column, text: Column) -> Column:
+    return F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
+
+
 def key_path(name: str) -> str:
     return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
@@ -103,11 +111,11 @@ def with_object(df: DataFrame, text: str) -> DataFrame:
     Parsing happens in its own projection, so every later lookup reads the
     parsed value instead of repeating the parse.
     """
-    wrapped = df.select("*", F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))).alias("_wrapped"))
+    wrapped = df.select("*", F.try_parse_json(_sealed(F.col(text))).alias("_wrapped"))
     parts = wrapped.select(
         "*",
         F.try_variant_get(F.col("_wrapped"), "$[0]", "variant").alias("_first"),
-        F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull().alias("_single"),
+        _seal_holds(F.col("_wrapped"), F.col(text)).alias("_single"),
     ).drop("_wrapped")
     is_object = F.coalesce(
         F.col("_first").isNotNull() & F.col("_single") & F.col(text).rlike(_OBJECT_START), F.lit(False)

@@ -130,7 +130,7 @@ class Warehouse:
         """Write ``df`` as table ``name`` clustered into buckets by its distribution key and sorted by its sort key.
 
         Rows with the same key value (NULL and '' included) land in the same
-        bucket, sorted by the sort column within each file, so later joins and
+        bucket and next to each other within each file, sorted by the sort column, so later joins and
         groupings on the key read the table without a shuffle.  Each task writes
         its own bucket files instead of first gathering every bucket into one
         task, so a hot key (or the many rows with a NULL key) costs no skewed
@@ -140,7 +140,7 @@ class Warehouse:
         target = self.qualified(table_name or f"{name}_clustered")
         writer = self.conform(df, name).write.mode("overwrite").format("parquet")
         writer = writer.bucketBy(buckets, spec.cluster_by)
-        if spec.sort_by:
-            writer = writer.sortBy(spec.sort_by)
+        order = dict.fromkeys(c for c in (spec.cluster_by, spec.sort_by) if c)
+        writer = writer.sortBy(*order)
         writer.saveAsTable(target)
         return target
