@@ -15,13 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import shingles
 from starmart.llm.rows import read_table, whole_text
 from starmart.llm.shingles import mixed, prefix_hashes, stretch
-from starmart.session import ship_with_tasks, stored
+from starmart.session import Scratch, ship_with_tasks, stored
 
 REPEATED_BYTES = 400
 #: Bytes of the rolling hash, and positions of which the smallest hash is a trigger.
@@ -88,13 +89,29 @@ def _parse(length: int):
     return parse
 
 
+def _packed(texts: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``packed`` and ``size``: compressed texts take half the disk when they are shuffled."""
+
+    def pack(bodies: pd.Series) -> pd.Series:
+        return bodies.map(lambda body: pa.compress(bytes(body), codec="zstd", asbytes=True))
+
+    pack.__annotations__ = {"bodies": pd.Series, "return": pd.Series}
+    others = [c for c in texts.columns if c != "body"]
+    return texts.select(*others, F.octet_length("body").alias("size"), F.pandas_udf(pack, "binary")("body").alias("packed"))
+
+
+def _unpacked(frame: pd.DataFrame) -> Iterator[bytes]:
+    for packed, size in zip(frame["packed"], frame["size"].tolist(), strict=True):
+        yield pa.decompress(packed, decompressed_size=size, codec="zstd", asbytes=True) if size else b""
+
+
 def _windows(length: int):
     """From documents with open stretches to the hashes of the windows in them."""
 
     def open_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for doc, body, places in zip(frame["doc"], frame["body"], frame["places"], strict=True):
+            for doc, body, places in zip(frame["doc"], _unpacked(frame), frame["places"], strict=True):
                 sums = prefix_hashes(np.frombuffer(body, np.uint8))
                 for place in places:
                     starts = np.arange(place["first"], place["first"] + place["count"])
@@ -140,12 +157,12 @@ def spans(first: np.ndarray, count: np.ndarray, length: int) -> tuple[np.ndarray
 
 
 def _removed(length: int):
-    """From (row, body, runs) to the kept bytes and what was cut."""
+    """From documents and the runs in them to the kept bytes and what was cut."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for body, runs in zip(frame["body"], frame["runs"], strict=True):
+            for body, runs in zip(_unpacked(frame), frame["runs"], strict=True):
                 begins, ends = np.zeros(0, np.int64), np.zeros(0, np.int64)
                 if runs is not None and len(runs):
                     begins, ends = spans(np.array([r["first"] for r in runs], np.int64), np.array([r["count"] for r in runs], np.int64), length)
@@ -164,14 +181,18 @@ def repeated_runs(texts: DataFrame, length: int = REPEATED_BYTES, block: int = B
     """
     for module in (shingles.__name__, __name__):
         ship_with_tasks(module)
-    parsed = stored(texts.mapInPandas(_parse(length), "phrase long, around long, doc long, first int, count int"), "phrases")
+    scratch = Scratch(texts.sparkSession)
+    every = scratch.store(texts.mapInPandas(_parse(length), "phrase long, around long, doc long, first int, count int"), "phrases")
+    often = every.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1")
+    parsed = stored(every.join(often, "phrase", "left_semi"), "repeated-phrases")  # others are in no repeated window
+    scratch.clear()
     one = F.min(F.struct("doc", "first", "count")).alias("one")
     dictionary = stored(parsed.groupBy("phrase", "around").agg(F.count("*").alias("n"), one), "dictionary")
     closed = parsed.join(dictionary.where("n > 1").select("phrase", "around"), ["phrase", "around"]).select("doc", "first", "count")
     several = dictionary.groupBy("phrase").agg(F.count("*").alias("stretches")).where("stretches > 1")
     place = F.struct("phrase", "one.first", "one.count", F.ceil(F.col("stretches") / block).alias("parts"))
     places = dictionary.join(several, "phrase").groupBy("one.doc").agg(F.collect_list(place).alias("places"))
-    windows = texts.join(places, "doc").mapInPandas(_windows(length), "phrase long, part long, doc long, first int, offsets binary, hashes binary")
+    windows = _packed(texts).join(places, "doc").mapInPandas(_windows(length), "phrase long, part long, doc long, first int, offsets binary, hashes binary")
     windows = windows.repartition("phrase", "part").sortWithinPartitions("phrase", "part")
     return closed.unionByName(windows.mapInPandas(_repeated, "doc long, first int, count int"))
 
@@ -187,7 +208,7 @@ def remove_repeated(docs: DataFrame, length: int = REPEATED_BYTES) -> DataFrame:
     runs = repeated_runs(texts.select("doc", "body"), length)
     by_doc = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.join(by_doc, "doc", "left").select("doc_id", "body", "runs").mapInPandas(
+    return _packed(texts).join(by_doc, "doc", "left").select("doc_id", "size", "packed", "runs").mapInPandas(
         _removed(length), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
 
