@@ -81,6 +81,11 @@ def fact_rows(events: DataFrame, catalog: DataFrame, catalog_columns: tuple[str,
     )
 
 
+def usable_fact_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The fact rows that have a start time and a user."""
+    return fact_rows(events, catalog).where(F.col("start_time").isNotNull() & F.col("user_id").isNotNull())
+
+
 def numbered_fact(events: DataFrame, catalog: DataFrame, seed: int | Column = 0) -> DataFrame:
     """The fact rows with ``songplay_id`` numbered from ``seed`` in the fact's column order, unchecked."""
     return with_dense_ids(fact_rows(events, catalog), "songplay_id", SONGPLAY_ID_ORDER, seed=seed)

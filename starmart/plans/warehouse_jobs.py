@@ -54,6 +54,13 @@ def append_star(wh: Warehouse, events: DataFrame, catalog: DataFrame, names=STAR
             raise ConstraintError(f"building {name} failed: {exc}") from exc
 
 
+def append_usable_star(wh: Warehouse) -> None:
+    """Append each star table's rows built from the stored staging, without fact rows that lack a start time or a user."""
+    events, catalog = wh.table("staging_events"), wh.table("staging_songs")
+    wh.append_songplay(star.usable_fact_rows(events, catalog))
+    append_star(wh, events, catalog, [n for n in STAR_TABLES if n != "songplay"])
+
+
 def _build_one(spark: SparkSession, tables: str, name: str) -> DataFrame:
     events, catalog = _inputs(spark, tables)
     wh = Warehouse.fresh(spark, name)
@@ -165,6 +172,17 @@ def load_warehouse(spark: SparkSession, tables: str, label: str) -> Warehouse:
     return wh
 
 
+def load_usable_warehouse(spark: SparkSession, tables: str, label: str) -> Warehouse:
+    """Like :func:`load_warehouse`, without fact rows that lack a start time or a user."""
+    events, catalog = _inputs(spark, tables)
+    wh = Warehouse.fresh(spark, label)
+    wh.create_tables()
+    wh.insert("staging_events", events)
+    wh.insert("staging_songs", catalog)
+    append_usable_star(wh)
+    return wh
+
+
 def preview(wh: Warehouse, n: int = 10, seed: int | None = None, show: bool = True) -> DataFrame:
     """Print ``n`` uniformly drawn rows of each table; return ``table_name, shown_rows``."""
     counts = []

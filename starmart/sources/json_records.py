@@ -14,6 +14,7 @@ Everything runs as built-in expressions inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,7 @@ _SQL_TYPE = {
     T.FloatType: "float",
     T.DoubleType: "double",
     T.StringType: "string",
+    T.BooleanType: "boolean",
 }
 
 
@@ -84,6 +86,8 @@ def _check(kind: Column, sub: Column, typed: Column, data_type: T.DataType, bool
         storable = is_integer & typed.isNotNull()
     elif isinstance(data_type, (T.FloatType, T.DoubleType)):
         storable = is_number & typed.isNotNull()
+    elif isinstance(data_type, T.BooleanType):
+        storable = kind == F.lit("BOOLEAN")
     else:
         storable = (kind == F.lit("STRING")) | is_number
         if booleans_as_text:
@@ -124,14 +128,31 @@ def with_object(df: DataFrame, text: str) -> DataFrame:
     return flagged.select("*", F.when(F.col(IS_OBJECT), F.col("_first")).alias(OBJECT)).drop("_first")
 
 
+def _as_written(text: Column, path: str, number: Column) -> Column:
+    """A number in the form the JSON text gives it, such as ``10.0`` or ``1e5``, which parsing loses.
+
+    The text after the path's last key counts if it has the parsed value.
+    """
+    keys = re.findall(r"\['((?:[^'\\]|\\.)*)'\]", path)
+    if not keys:
+        return number
+    pattern = '"' + re.escape(keys[-1]) + r'"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'
+    written = F.regexp_extract(text, pattern, 1)
+    return F.when(written.try_cast("double") == number.try_cast("double"), written).otherwise(number)
+
+
 def with_fields(
-    df: DataFrame, fields: list[T.StructField], booleans_as_text: bool = False, paths: list[str] | None = None
+    df: DataFrame,
+    fields: list[T.StructField],
+    text: str,
+    booleans_as_text: bool = False,
+    paths: list[str] | None = None,
 ) -> DataFrame:
     """Add, for each field, its typed value (named as the field), ``_w_<name>`` and ``_k_<name>``.
 
     The i-th field is read from the i-th JSON path of ``paths`` (bracket
     notation such as ``$['userId']``); by default each field from the key
-    with exactly its name.
+    with exactly its name.  ``text`` names the column that holds the JSON text.
 
     ``_w_`` marks a key whose value the column cannot store and ``_k_`` is the
     JSON kind of the value.  Each step is its own projection over column
@@ -151,10 +172,12 @@ def with_fields(
             F.try_variant_get(F.col(f"_s_{f.name}"), "$", _SQL_TYPE[type(f.dataType)]).alias(f"_t_{f.name}"),
         )
     ])
-    checks = {
-        f.name: _check(F.col(f"_k_{f.name}"), F.col(f"_s_{f.name}"), F.col(f"_t_{f.name}"), f.dataType, booleans_as_text)
-        for f in fields
-    }
+    checks = {}
+    for f, path in zip(fields, paths):
+        kind, value = F.col(f"_k_{f.name}"), F.col(f"_t_{f.name}")
+        if isinstance(f.dataType, T.StringType):
+            value = F.when(kind.startswith("DECIMAL") | (kind == F.lit("DOUBLE")), _as_written(F.col(text), path, value)).otherwise(value)
+        checks[f.name] = _check(kind, F.col(f"_s_{f.name}"), value, f.dataType, booleans_as_text)
     staged = [f"_s_{f.name}" for f in fields] + [f"_t_{f.name}" for f in fields]
     return typed.select(
         "*",

@@ -26,6 +26,11 @@ def _ddl_columns(spec: TableSpec) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in spec.schema.fields)
 
 
+def _successor(name: str) -> str:
+    """The table that is about to take the place of table ``name``."""
+    return f"{name}_successor"
+
+
 class Warehouse:
     """A database of warehouse tables at ``location``."""
 
@@ -54,6 +59,8 @@ class Warehouse:
     def create_tables(self, names: Sequence[str] = WAREHOUSE_TABLES) -> None:
         """Create each table, empty and typed, unless it exists."""
         for name in names:
+            if not self.exists(name) and self.exists(_successor(name)):
+                self._rename_successor(name)  # a replacement was stopped just before its end
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_ddl_columns(TABLES[name])}) USING parquet"
             )
@@ -61,7 +68,8 @@ class Warehouse:
     def drop_tables(self, names: Sequence[str] = WAREHOUSE_TABLES) -> None:
         """Drop each table if it exists; safe to repeat."""
         for name in names:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            for table in (name, _successor(name)):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
     def reset(self) -> None:
         """Drop and recreate every table: the full-refresh starting point."""
@@ -102,6 +110,23 @@ class Warehouse:
         """Append ``df`` to table ``name`` by position (``INSERT INTO name SELECT ...``)."""
         self.conform(df, name).write.insertInto(self.qualified(name))
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Let table ``name`` hold exactly the rows of ``df``, which may be read from the table itself.
+
+        The rows are written as a table of their own, which then takes the old
+        one's place.  No stored file keeps a row that ``df`` leaves out, and a
+        stop at any point leaves one of the two tables whole.
+        """
+        successor = self.qualified(_successor(name))
+        self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
+        self.spark.sql(f"CREATE TABLE {successor} ({_ddl_columns(TABLES[name])}) USING parquet")
+        self.conform(df, name).write.insertInto(successor)
+        self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        self._rename_successor(name)
+
+    def _rename_successor(self, name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(_successor(name))} RENAME TO {self.qualified(name)}")
+
     def insert_columns(self, name: str, df: DataFrame, columns: Sequence[str]) -> None:
         """Append into the listed columns only; the omitted columns are NULL, except songplay's key, which is generated."""
         spec = TABLES[name]
