@@ -71,29 +71,23 @@ def _first_steps(words: int, floor: float, runs: int):
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             names, paths = [], []
-            for texts in _text_slices(frame["text"]):
-                for tokens in shingle_sets(texts, words):
-                    names.append(mixed(np.array([tokens.sum(dtype=np.uint64) ^ np.uint64(len(tokens))]))[0] if len(tokens) else None)
-                    paths.append(np.unique(choices(tokens, roots, floor)).view(np.int64) if len(tokens) else [])
+            for tokens in _token_sets(frame["text"], words):
+                names.append(mixed(np.array([tokens.sum(dtype=np.uint64) ^ np.uint64(len(tokens))]))[0] if len(tokens) else None)
+                paths.append(np.unique(choices(tokens, roots, floor)).view(np.int64) if len(tokens) else [])
             names = pd.array([None if n is None else int(n.view(np.int64)) for n in names], "Int64")
             yield frame[["doc_id", "text_key"]].assign(set_id=names, paths=paths)
 
     return describe
 
 
-def _sets(words: int):
-    def collect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            tokens = [t.tobytes() for texts in _text_slices(frame["text"]) for t in shingle_sets(texts, words)]
-            yield frame[["set_id"]].assign(tokens=tokens)
-
-    return collect
+def _token_sets(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
+    return (tokens for part in _text_slices(texts) for tokens in shingle_sets(part, words))
 
 
-def _next_steps(floor: float):
+def _next_steps(words: int, floor: float):
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [np.unique(choices(np.frombuffer(t, np.uint64), np.array(p, np.int64).view(np.uint64), floor)).view(np.int64) for t, p in zip(frame["tokens"], frame["paths"], strict=True)]
+            found = [np.unique(choices(t, np.array(p, np.int64).view(np.uint64), floor)).view(np.int64) for t, p in zip(_token_sets(frame["text"], words), frame["paths"], strict=True)]
             yield pd.DataFrame({"path": np.concatenate([np.zeros(0, np.int64), *found]), "set_id": np.repeat(frame["set_id"].to_numpy(), list(map(len, found)))})
 
     return split
@@ -202,9 +196,9 @@ def linked_sets(buckets: DataFrame, sets: DataFrame, similar: Callable[[pd.DataF
     return rows.mapInPandas(_compare(similar), f"set_id {kind}, near {kind}, links long")
 
 
-def _alike(floor: float):
+def _alike(words: int, floor: float):
     def similar(group: pd.DataFrame) -> np.ndarray:
-        tokens = [np.frombuffer(t, np.uint64) for t in group["tokens"]]
+        tokens = list(_token_sets(group["text"], words))
         shared, size = common_counts(tokens), np.array(list(map(len, tokens)))
         return shared >= floor * (size[:, None] + size[None, :] - shared) - 1e-9
 
@@ -240,8 +234,8 @@ def near_duplicates(
 
     one_text = reps.join(steps.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "first.doc_id", "first.text_key")
     same_row = keyed["text_key"].eqNullSafe(one_text["text_key"]) & keyed["doc_id"].eqNullSafe(one_text["doc_id"])
-    texts = keyed.join(one_text, same_row).select("set_id", "text")
-    sets = scratch.store(texts.mapInPandas(_sets(words), "set_id long, tokens binary"), "sets").dropDuplicates(["set_id"])
+    # texts travel, not their shingles, which take several times the space
+    sets = scratch.store(keyed.join(one_text, same_row).select("set_id", "text"), "sets").dropDuplicates(["set_id"])
 
     done = steps.where(F.col("n") <= block).select("path", "set_id")
     large = steps.where(F.col("n") > block)
@@ -249,11 +243,11 @@ def near_duplicates(
         if large.isEmpty():
             break
         walking = large.groupBy("set_id").agg(F.collect_list("path").alias("paths")).join(sets, "set_id")
-        steps = scratch.store(crowded(walking.mapInPandas(_next_steps(floor), "path long, set_id long")), "paths")
+        steps = scratch.store(crowded(walking.mapInPandas(_next_steps(words, floor), "path long, set_id long")), "paths")
         done = done.union(steps.where(F.col("n") <= block).select("path", "set_id"))
         large = steps.where(F.col("n") > block)
     buckets = done.union(large.select("path", "set_id"))
-    found = stored(linked_sets(buckets, sets.join(reps.select("set_id", "copies"), "set_id"), _alike(floor), scratch, block), "links")
+    found = stored(linked_sets(buckets, sets.join(reps.select("set_id", "copies"), "set_id"), _alike(words, floor), scratch, block), "links")
     scratch.clear()
 
     classes = connected_components(found.select(F.col("set_id").alias("a"), F.col("near").alias("b")))
