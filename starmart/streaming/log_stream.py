@@ -111,12 +111,12 @@ class UsersUpsert:
 
     def run(self, lines: DataFrame) -> None:
         writer = newest_user_rows(lines).writeStream.outputMode("update").foreachBatch(
-            upsert_writer(f"{self.root}/users", ["user_id"])
+            upsert_writer(f"{self.root}/users")
         )
         run_available(writer, f"{self.root}/_checkpoint")
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return read_upserted(spark, f"{self.root}/users", USERS)
+        return read_upserted(spark, f"{self.root}/users", USERS, ["user_id"])
 
 
 def stream_log_ingest(spark: SparkSession, tables: str) -> DataFrame:

@@ -195,6 +195,9 @@ def test_recommendations_give_k_catalog_songs_per_user(spark, small_dir, k):
     assert set(recs.user_id) == users
     assert recs.groupby("user_id").size().max() == min(k, len(songs))
     assert set(recs.song_id) <= songs
+    played = {tuple(r) for r in fact.select("user_id", "song_id").distinct().collect()}
+    assert not played & set(zip(recs.user_id, recs.song_id, strict=True))
+    assert (recs.sort_values(["user_id", "rank"]).groupby("user_id").score.diff().fillna(0) <= 0).all()
 
 
 def test_churn_scores_every_user_with_a_probability(spark, tables_dir):
