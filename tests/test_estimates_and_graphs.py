@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.sampling import sample_rows
 from starmart.plans import activity, estimates, graphs, learning
+from starmart.plans.activity import CANCEL_PAGE
 from starmart.plans.star import fact_rows
 from starmart.sources.tables import activity_log, song_catalog
 
@@ -200,10 +201,32 @@ def test_recommendations_give_k_catalog_songs_per_user(spark, small_dir, k):
     assert (recs.sort_values(["user_id", "rank"]).groupby("user_id").score.diff().fillna(0) <= 0).all()
 
 
-def test_churn_scores_every_user_with_a_probability(spark, tables_dir):
-    scores = learning.churn_model_scores(learning.churn_features(activity_log(spark, tables_dir))).toPandas()
+def test_churn_scores_every_remaining_user_with_a_probability(spark, tables_dir):
+    events = activity_log(spark, tables_dir)
+    scores = learning.churn_scores(events).toPandas()
+    cancelled = events.where(F.col("page") == CANCEL_PAGE).select("userId").distinct()
+    remaining = events.where("userId <> '' and ts is not null").select("userId").distinct().join(cancelled, "userId", "left_anti")
     assert scores.user_id.is_unique and scores.probability.between(0, 1).all()
-    assert scores[scores.churned].probability.mean() > scores[~scores.churned].probability.mean()
+    assert set(scores.user_id) == {r[0] for r in remaining.collect()}
+
+
+def test_churn_is_foreseen_from_earlier_cancellations(spark):
+    # Made up for the test: every third user dislikes most songs, and half of those cancel on some day.
+    rows = []
+    for user in range(150):
+        unhappy = user % 3 == 0
+        leaves = 10 + user % 29 if unhappy and user % 2 else 40
+        for day in range(leaves):
+            pages = ["NextSong", "Thumbs Down" if unhappy else "Thumbs Up"]
+            rows += [(str(user), day * learning.DAY_MS + user, page, day, "free") for page in pages]
+        if leaves < 40:
+            rows.append((str(user), leaves * learning.DAY_MS, CANCEL_PAGE, leaves, "free"))
+    events = spark.createDataFrame(rows, "userId string, ts bigint, page string, sessionId int, level string")
+    scores = learning.churn_scores(events).toPandas().set_index("user_id").probability
+    assert set(scores.index) == {str(u) for u in range(150) if u % 3 or u % 2 == 0}
+    unhappy = scores[[u for u in scores.index if int(u) % 3 == 0]]
+    assert unhappy.min() > 2 * scores.drop(unhappy.index).max()
+    assert learning.churn_scores(events.limit(0)).isEmpty()
 
 
 def test_unseeded_sample_needs_no_shuffle(spark, odd_dir):
