@@ -92,11 +92,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     :data:`STEPS_PER_CHECK` per job, each block ending in a checkpoint, until
     a block changes x by less than ``tol`` of its total (L1).
     """
-    edges = edges.checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank"))
     base = 1.0 / n
+    # Dealt by source once and kept, so that a step only shuffles what it adds up by target.
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.checkpoint(eager=True).repartition(partitions, "src").persist()
 
     def step(x: DataFrame) -> DataFrame:
         sources = x.select(F.col("id").alias("src"), "x")
@@ -120,6 +122,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
         held = x.count()
         total = reached + (n - held) * base
         if change < tol * total:
+            edges.unpersist()
             return nodes.join(x, "id", "left").select(
                 "id", (F.coalesce("x", F.lit(base)) / F.lit(total)).alias("rank")
             )
