@@ -4,7 +4,8 @@ A lexicon of abusive terms forms a trie; Levenshtein automata for one typing err
 walk it together with the letters of a word, so a misspelt term costs no more than a
 correct one.  Every match is weighed by its context: quotation marks and words of
 report around it speak for quotation, further matches nearby speak for abuse.
-Labelled documents add word stems to the lexicon and set the weights.
+Labelled documents add words and beginnings of words of any length to the lexicon
+and set the weights.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.llm import shingles
 from starmart.llm.rows import read_table, whole_text
+from starmart.llm.shingles import prefix_hashes, stretch
 from starmart.session import ship_with_tasks
 
 #: Terms of abuse that need no labels.
@@ -34,8 +37,8 @@ WINDOW = 8
 REJECTED = 0.7
 #: Bound of the labelled rows that the lexicon and the weights are learned from.
 TRAINING_ROWS = 20_000
-STEM_LETTERS = (4, 5, 6)
-MOST_STEMS = 2_000
+#: Letters of the shortest beginning that stands for all words that start with it; shorter terms have to be whole words.
+LEAST_STEM = 4
 _STRIP = "\"'“”«»‹›‘’„`()[]{}<>.,;:!?*_-…"
 _QUOTES = re.compile("[\"“”«»„]")
 
@@ -45,6 +48,7 @@ class Lexicon:
 
     A state is a set of (trie node, errors so far).  ``match`` gives 0 for no term,
     1 for a term or a word that starts with a learned stem, 2 for a misspelt term.
+    A stem that ends in a space is a whole word.
     """
 
     def __init__(self, terms: tuple[str, ...], stems: tuple[str, ...] = ()):
@@ -102,7 +106,8 @@ class Lexicon:
             state = moves[letter] if letter in moves else self._move(state, letter)
             if state < 0:
                 return 1 if state == -1 else 0
-        return self.accepts[state]
+        moves = self.moves[state]
+        return 1 if (moves[" "] if " " in moves else self._move(state, " ")) == -1 else self.accepts[state]
 
 
 class Matcher(dict):
@@ -175,36 +180,80 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, most: int = TR
     return docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
+def _beginnings(text: str) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of a text, each followed by a space, and where their stems start and end, with a hash of each.
+
+    Stems are the beginnings of ``LEAST_STEM`` letters or more, and the whole word with its space.
+    Only hashes of whole words are odd.
+    """
+    words = "".join(f"{w} " for w in sorted({w.strip(_STRIP) for w in text.lower().split()} - {""}))
+    letters = np.frombuffer(words.encode("utf-32-le", "surrogatepass"), np.uint32)
+    space = letters == 32
+    after = np.flatnonzero(space) + 1
+    start = np.repeat(np.append(0, after[:-1]), np.diff(after, prepend=0)) if len(after) else after
+    end = np.arange(1, len(letters) + 1)
+    stem = space | (end - start >= LEAST_STEM)
+    start, end = start[stem], end[stem]
+    name = stretch(prefix_hashes(letters), start, end) & ~np.uint64(1) | space[stem].astype(np.uint64)
+    return words, start, end, name.view(np.int64)
+
+
 def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per batch, how many toxic and clean documents hold a word with each stem."""
+    """How many toxic and clean documents hold a word with each stem, added up for some documents at a time."""
+
+    def added(found: list[np.ndarray], toxic: list[bool]) -> pd.DataFrame:
+        stem, place = np.unique(np.concatenate(found), return_inverse=True)
+        bad = np.bincount(place, np.repeat(toxic, list(map(len, found))), len(stem)).astype(np.int64)
+        return pd.DataFrame({"stem": stem, "clean": np.bincount(place, minlength=len(stem)) - bad, "toxic": bad})
+
+    found, toxic, held = [], [], 0
     for batch in batches:
-        counts: dict[str, list[int]] = {}
-        for text, toxic in zip(batch["text"], batch["label"], strict=True):
-            words = {w.strip(_STRIP) for w in text.lower().split()}
-            for stem in {w[:n] for w in words for n in STEM_LETTERS if len(w) >= n}:
-                counts.setdefault(stem, [0, 0])[toxic > 0] += 1
-        yield pd.DataFrame([(k, *v) for k, v in counts.items()], columns=["stem", "clean", "toxic"])
+        for text, label in zip(batch["text"], batch["label"], strict=True):
+            found.append(np.unique(_beginnings(text)[3]))
+            toxic.append(label > 0)
+            held += len(found[-1])
+            if held > 2_000_000:
+                yield added(found, toxic)
+                found, toxic, held = [], [], 0
+    if found:
+        yield added(found, toxic)
 
 
 def learn_stems(rows: DataFrame) -> tuple[str, ...]:
-    """Word stems that occur in toxic documents far more often than chance allows."""
+    """Words and beginnings of words that occur in toxic documents far more often than chance allows.
+
+    Of the beginnings of a word, the shortest that does so is taken.
+    """
     totals = rows.agg(F.sum((F.col("label") > 0).cast("int")), F.count("*")).first()
     if not totals[0] or totals[0] == totals[1]:
         return ()
     base = totals[0] / totals[1]
-    counts = rows.mapInPandas(_stem_counts, "stem string, clean long, toxic long").groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic > 1").persist()
+    counts = rows.mapInPandas(_stem_counts, "stem long, clean long, toxic long").groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic > 1").persist()
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
-    # log-likelihood gain over the base rate that hardly any of so many stems would reach by chance
-    needed = 1 + float(np.log(max(1, counts.count())))
+    # log-likelihood gain over the base rate that hardly any of so many words would reach by chance;
+    # the beginnings of a word mostly occur where it does, so they are no further tries
+    needed = 1 + float(np.log(max(1, counts.where("stem % 2 != 0").count())))
     gain = F.col("toxic") * F.log(share / base) + F.col("clean") * F.log((1 - share + 1e-9) / (1 - base))
-    found = counts.where((share > 0.9) & (gain > needed)).orderBy(gain.desc(), "stem").limit(MOST_STEMS).collect()
+    telling = np.sort(counts.where((share > 0.9) & (gain > needed)).select("stem").toArrow()["stem"].to_numpy())
     counts.unpersist()
-    stems = {r.stem for r in found}
-    return tuple(sorted(s for s in stems if not any(s[:n] in stems for n in STEM_LETTERS if n < len(s))))
+
+    def shortest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            stems = set()
+            for text in batch["text"]:
+                words, start, end, name = _beginnings(text)
+                told = np.isin(name, telling)
+                _, first = np.unique(start[told], return_index=True)
+                stems.update(words[a:b] for a, b in zip(start[told][first].tolist(), end[told][first].tolist(), strict=True))
+            yield pd.DataFrame({"stem": sorted(stems)}, dtype=object)
+
+    found = rows.where("label > 0").mapInPandas(shortest, "stem string").distinct().collect()
+    return tuple(sorted(r.stem for r in found))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[Lexicon, tuple[float, ...]]:
     """The lexicon and the weights learned from the labelled rows that are not held out."""
+    ship_with_tasks(shingles.__name__)
     ship_with_tasks(__name__)
     rows = training_rows(docs, labels, "toxic").persist()
     lexicon = Lexicon(TERMS, learn_stems(rows))

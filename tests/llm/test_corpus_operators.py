@@ -171,6 +171,16 @@ def test_lexicon_tolerates_one_error():
     assert [lexicon.match(w) for w in ("idiot", "idi0t", "idiots", "idit", "scum", "skum", "loweifoo", "table", "")] == [1, 2, 2, 2, 1, 0, 1, 0, 0]
 
 
+def test_stems_of_any_length_are_learned(spark):
+    # made-up words: abuse that begins like ordinary words, and a short one that is abuse only as a whole word
+    toxic = [(f"{prose(k, 20)} achlichch{'aeiou'[k % 5]} zab", 1) for k in range(40)]
+    clean = [(f"{prose(100 + k, 20)} achlichtung achlicht zabor", 0) for k in range(200)]
+    stems = toxicity.learn_stems(spark.createDataFrame(toxic + clean, "text string, label int"))
+    assert stems == ("achlichc", "zab ")
+    lexicon = toxicity.Lexicon((), stems)
+    assert [lexicon.match(w) for w in ("achlichchor", "achlichtung", "zab", "zabor", "za")] == [1, 0, 1, 0, 0]
+
+
 def test_quotation_counts_apart_from_abuse():
     matcher = toxicity.Matcher(toxicity.Lexicon(toxicity.TERMS))
     abuse = toxicity.describe("you are such an idiot and a moron really", matcher)
