@@ -106,6 +106,19 @@ def test_near_duplicate_lines_match_brute_force(spark):
         assert found[k].kept == (not alike or found[k].class_line_no == k)
 
 
+def test_long_lines_may_differ_in_more_letters(spark):
+    lines = []
+    for k, words in enumerate((14, 20, 40, 80, 160)):
+        line = prose(200 + k, words)
+        at = len(line) // 2
+        lines += [line, line[:at] + "zzz" + line[at + 3 :], line[: at // 2] + "zzz" + line[at // 2 :], line[::-1]]
+        lines.append("".join("z" if n % 25 == 7 else c for n, c in enumerate(line)))
+    found = {r.line_no: r.links for r in line_dedup.near_duplicate_lines(spark.createDataFrame([(7, "\n".join(lines))], "doc_id long, text string")).collect()}
+    want = {k: sum(j != k and edits(a, b) <= min(len(a), len(b)) // 20 for j, b in enumerate(lines)) for k, a in enumerate(lines)}
+    assert found == want
+    assert sum(want.values()) >= 20
+
+
 def test_repeated_text_matches_brute_force(spark, odd_docs):
     extra = spark.createDataFrame([(50, "a" * 1500), (51, "ab" * 450), (52, "é" * 199 + "q" * 3)], "doc_id long, text string")
     docs = odd_docs.select("doc_id", "text").union(extra)
