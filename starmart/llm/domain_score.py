@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import toxicity
 from starmart.llm.rows import read_table, whole_text
-from starmart.llm.toxicity import training_rows
+from starmart.llm.toxicity import held_out
 from starmart.session import ship_with_tasks
 
 ORDER = 5
@@ -99,8 +99,13 @@ def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
     return scored.withColumn("difference", F.col("target_loss") - F.col("corpus_loss"))
 
 
+def domain_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of all documents that were rated good and are not held out."""
+    good = labels.where("quality = 1 AND toxic = 0").where(~held_out()).select("doc_id").distinct()
+    return docs.select("doc_id", whole_text().alias("text")).join(good, "doc_id", "left_semi").select("text")
+
+
 def domain_report(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document reads like the documents that were rated good."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    good = labels.where("quality = 1 AND toxic = 0")
-    return domain_scores(docs, training_rows(docs, good, "quality"))
+    return domain_scores(docs, domain_texts(docs, labels))

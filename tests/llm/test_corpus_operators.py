@@ -213,6 +213,14 @@ def test_models_on_held_out_documents(spark, tables_dir):
     assert by_quality[1] < by_quality[0]
 
 
+def test_the_domain_is_counted_over_all_good_documents(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "'a text' AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 > 0) AS quality", "0 AS toxic")
+    want = labels.where("quality = 1").where(~toxicity.held_out()).count()
+    assert want > 20_000
+    assert domain_score.domain_texts(docs, labels).count() == want
+
+
 def test_models_without_labels_and_with_odd_rows(spark, odd_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert toxicity.drop_toxic(odd_docs, labels).count() == odd_docs.count()
