@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import Scratch
+
 # monotonically_increasing_id() keeps the partition index in its upper 31 bits
 # and the row's position inside the partition in the lower 33 bits.
 _POSITION_BITS = 33
@@ -47,16 +49,18 @@ def with_dense_ids(
     order: Sequence[str | Column],
     seed: int | Column = 0,
     step: int = 1,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Number the rows ``seed, seed + step, ...`` in ``order`` (NULLs last), without gaps.
 
     Rows equal in every order column get consecutive numbers in an unspecified
     order; the numbering does not depend on partitioning or time zone.
     ``seed`` may be a literal or a one-row scalar subquery column (for appends
-    that continue after an existing maximum).
+    that continue after an existing maximum).  With ``scratch`` the sorted rows are
+    kept there instead of in a checkpoint, so that its owner can free them.
     """
-    ordered = df.orderBy(*sort_keys(order)).checkpoint(eager=True)
-    positioned = with_positions(ordered)
+    ordered = df.orderBy(*sort_keys(order))
+    positioned = scratch.store(with_positions(ordered), "numbered") if scratch else with_positions(ordered.checkpoint(eager=True))
     counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running total runs in a single task by design.
     before = counts.select(

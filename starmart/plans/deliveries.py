@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import star
-from starmart.plans.warehouse_jobs import load_usable_warehouse
+from starmart.plans.star_versions import deliver, deliver_raw, open_tables
 from starmart.schemas import STAGING_SONGS
 from starmart.session import scratch_path
-from starmart.sources import catalog_json, log_json
-from starmart.sources.tables import log_lines, song_catalog, song_files
-from starmart.sources.warehouse import Warehouse
+from starmart.sources import catalog_json
+from starmart.sources.tables import activity_log, log_lines, song_catalog, song_files
+from starmart.sources.versions import VersionedTables
 
 # Stands for the whole record among the names of its columns.
 _RECORD = ""
@@ -68,41 +67,22 @@ def catalog_delivery_diff(spark: SparkSession, tables: str) -> DataFrame:
     return delivery_diff(delivered, song_catalog(spark, tables))
 
 
-def refresh(wh: Warehouse, lines: DataFrame, files: DataFrame, quarantine_path: str) -> DataFrame:
-    """Take a delivery of raw log lines and catalog files into a filled warehouse; return songplay with ``is_new``.
+def refresh(tables: VersionedTables, delivery: str, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Take raw log lines and catalog files into a filled warehouse as one version; return songplay with ``is_new``.
 
-    Only pairs with a new play or a new catalog record are joined.  Existing
-    fact rows keep their ids.  Staging is appended last, since everything else
-    is built from the old staging and the delivery.  Bad lines and files go to
-    ``log_lines`` and ``song_files`` under ``quarantine_path``.
+    Only pairs with a new play or a new catalog record are joined, and existing
+    fact rows keep their ids.  A delivery that was taken in before changes nothing,
+    so a run that was stopped can be repeated.
     """
-    good_lines, bad_lines = log_json.split_valid(lines)
-    good_songs, bad_songs = catalog_json.split_valid(files)
-    bad_lines.write.parquet(f"{quarantine_path}/log_lines")
-    bad_songs.write.parquet(f"{quarantine_path}/song_files")
-
-    new_events = good_lines.select(*log_json.STAGING_COLUMNS)
-    new_songs = good_songs.select(*catalog_json.SONG_COLUMNS)
-    old_events, old_songs = wh.table("staging_events"), wh.table("staging_songs")
-    first_new = wh.next_songplay_id()
-    wh.append_songplay(
-        star.usable_fact_rows(new_events, old_songs.unionByName(new_songs)).unionByName(
-            star.usable_fact_rows(old_events, new_songs)
-        )
-    )
-    wh.replace("users", star.users_table(old_events.unionByName(new_events)))
-    for name, rows in (
-        ("songs", star.songs_table(new_songs)),
-        ("artists", star.artists_table(new_songs)),
-        ("time", star.time_table(new_events)),
-    ):
-        wh.insert(name, rows.subtract(wh.table(name)))
-    wh.insert("staging_events", new_events)
-    wh.insert("staging_songs", new_songs)
-    return wh.table("songplay").withColumn("is_new", F.col("songplay_id") >= F.lit(first_new))
-
-
-def refresh_star_schema(spark: SparkSession, tables: str) -> DataFrame:
+    earlier = tables.versions()
+    before = earlier[earlier.index(delivery) - 1] if delivery in earlier else earlier[-1]
+    deliver_raw(tables, delivery, lines, files)
+    top = tables.table("songplay", before).agg(F.max("songplay_id")).first()[0]
+    return tables.table("songplay", delivery).withColumn("is_new", F.col("songplay_id") > F.lit(-1 if top is None else top))
+
+
+def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Bring a warehouse of the typed log and catalog up to date with the raw files, doubling nothing."""
-    wh = load_usable_warehouse(spark, tables, "refresh")
-    return refresh(wh, log_lines(spark, tables), song_files(spark, tables), scratch_path(spark, "refresh_quarantine"))
+    tables = open_tables(spark, scratch_path(spark, "refresh"))
+    deliver(tables, "loaded", activity_log(spark, folder), song_catalog(spark, folder))
+    return refresh(tables, "delivery", log_lines(spark, folder), song_files(spark, folder))

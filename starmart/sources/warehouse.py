@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmart.operators.constraints import enforce
 from starmart.operators.identity import with_dense_ids
 from starmart.schemas import SONGPLAY_ID_ORDER, TABLES, WAREHOUSE_TABLES, TableSpec
-from starmart.session import scratch_path
+from starmart.session import Scratch, scratch_path
 
 
 def _ddl_columns(spec: TableSpec) -> str:
@@ -130,13 +130,14 @@ class Warehouse:
     def insert_columns(self, name: str, df: DataFrame, columns: Sequence[str]) -> None:
         """Append into the listed columns only; the omitted columns are NULL, except songplay's key, which is generated."""
         spec = TABLES[name]
-        named = df.toDF(*columns)
+        named, scratch = df.toDF(*columns), Scratch(self.spark)
         if name == "songplay" and "songplay_id" not in columns:
-            named = with_dense_ids(named, "songplay_id", SONGPLAY_ID_ORDER, seed=self.next_songplay_id())
+            named = with_dense_ids(named, "songplay_id", SONGPLAY_ID_ORDER, seed=self.next_songplay_id(), scratch=scratch)
         full = named.select(
             *[(F.col(c) if c in named.columns else F.lit(None)).cast(f.dataType).alias(c) for c, f in zip(spec.columns, spec.schema.fields)]
         )
         self.insert(name, full)
+        scratch.clear()
 
     def next_songplay_id(self) -> int:
         """The id after the current maximum of songplay (0 when empty).

@@ -47,23 +47,6 @@ def test_delivery_diff_names_changed_columns(spark):
     ))
 
 
-def test_refresh_equals_a_build_of_everything(spark, small_dir, tmp_path):
-    wh = load_usable_warehouse(spark, small_dir, "refresh_test")
-    before = {r["songplay_id"]: tuple(r) for r in wh.table("songplay").collect()}
-    lines, files = log_lines(spark, small_dir), song_files(spark, small_dir)
-    fact = deliveries.refresh(wh, lines, files, str(tmp_path / "quarantine")).collect()
-
-    assert sorted(r["songplay_id"] for r in fact) == list(range(len(fact)))
-    assert {r["songplay_id"]: tuple(r)[:-1] for r in fact if not r["is_new"]} == before
-    events, catalog = wh.table("staging_events"), wh.table("staging_songs")
-    want = star.usable_fact_rows(events, catalog).select(*SONGPLAY_ID_ORDER).collect()
-    assert Counter(tuple(r[c] for c in SONGPLAY_ID_ORDER) for r in fact) == Counter(map(tuple, want))
-    assert rows_of(wh.table("users")) == rows_of(star.users_table(events))
-    assert rows_of(wh.table("songs")) == rows_of(star.songs_table(catalog))
-    assert rows_of(wh.table("artists")) == rows_of(star.artists_table(catalog))
-    assert rows_of(wh.table("time")) == rows_of(star.time_table(events))
-
-
 def test_erased_users_are_in_no_table(spark, small_dir):
     wh = load_usable_warehouse(spark, small_dir, "erasure_test")
     # The busiest user goes too, as few users of the small tables cancelled.

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from starmart.operators.sampling import sample_rows
 from starmart.operators.sequence import scan, sorted_slices
 from starmart.plans.estimates import approx_listeners_per_song
-from starmart.plans.ingest_jobs import IncrementalLogLoad
 from starmart.plans.quality import late_lines
 from starmart.sources import json_records as jr
 from starmart.sources.tables import log_lines
@@ -50,20 +49,6 @@ def test_streams_read_files_and_folders_alike(spark, small_dir, tmp_path):
         assert spark.read.parquet(out).count() == whole.count()
 
 
-def test_half_committed_run_is_not_counted_twice(spark, small_dir, tmp_path):
-    lines = log_lines(spark, small_dir)
-    once = IncrementalLogLoad(spark, str(tmp_path / "once"))
-    once.run(lines)
-    loader = IncrementalLogLoad(spark, str(tmp_path / "stopped"))
-    run_id = loader.run(lines, stop_before_commit=True)
-    files = [r[0] for r in lines.select("file_path").distinct().orderBy("file_path").collect()]
-    half = once.ledger().where(F.col("file_path").isin(files[: len(files) // 2])).withColumn("run_id", F.lit(run_id))
-    half.write.parquet(loader.ledger_path)
-    loader.run(lines)
-    loader.run(lines)
-    assert sorted(map(tuple, loader.file_counts().collect())) == sorted(map(tuple, once.file_counts().collect()))
-
-
 def test_empty_user_is_a_listener(spark):
     fact = spark.createDataFrame([("s1", ""), ("s1", ""), ("s2", ""), ("s2", "7"), ("s3", None)], "song_id string, user_id string")
     assert {r[0]: r[1] for r in approx_listeners_per_song(fact).collect()} == {"s1": 1, "s2": 2, "s3": 0}

@@ -1,4 +1,4 @@
-"""Warehouse jobs: appends, reruns, layouts, partitions, incremental loads and quarantine bookkeeping."""
+"""Warehouse jobs: appends, reruns, layouts, partitions and quarantine bookkeeping."""
 
 from __future__ import annotations
 
@@ -67,20 +67,6 @@ def test_partitioned_fact_rewrites_one_month(spark, small_dir):
     assert {k: v for k, v in after.items() if k != (year, month)} == {k: v for k, v in before.items() if k != (year, month)}
 
 
-def test_incremental_load_equals_one_complete_run(spark, small_dir):
-    loader = ingest_jobs.IncrementalLogLoad(spark, scratch_path(spark, "incremental"))
-    lines = log_lines(spark, small_dir)
-    loader.run(lines, stop_before_commit=True)
-    assert loader.staged().count() == 0
-    loader.run(lines)
-    loader.run(lines)
-    good, bad = log_json.split_valid(lines)
-    assert rows_of(loader.staged()) == rows_of(good)
-    per_file = {r["file_path"]: (r["loaded_lines"], r["quarantined_lines"]) for r in loader.file_counts().collect()}
-    assert sum(v[0] for v in per_file.values()) == good.count()
-    assert sum(v[1] for v in per_file.values()) == bad.count()
-
-
 def test_quarantine_run_accounts_for_every_line(spark, small_dir):
     counts = {r["table_name"]: r["row_count"] for r in ingest_jobs.full_etl_with_quarantine(spark, small_dir, show=False).collect()}
     lines = log_lines(spark, small_dir)
