@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from starmart.plans import deliveries, erasure, folder_jobs, star
 from starmart.plans.warehouse_jobs import load_usable_warehouse
-from starmart.schemas import SONGPLAY_ID_ORDER, STAGING_SONGS, WAREHOUSE_TABLES
+from starmart.schemas import STAGING_EVENTS, STAGING_SONGS, WAREHOUSE_TABLES
 from starmart.sources import catalog_json, log_json
 from starmart.sources.tables import log_lines, song_files
 from tests.conftest import rows_of
@@ -116,3 +116,24 @@ def test_fields_by_path_keep_types_and_number_text(spark):
 def test_odd_catalog_files(spark, body, reason):
     files = spark.createDataFrame([("f", body)], "file_path string, body string")
     assert [r["reason"] for r in catalog_json.parse_files(files).collect()] == [reason]
+
+
+def test_no_file_keeps_an_erased_user(spark, tmp_path):
+    """Made-up users; every file under the checkpoint folder is searched for the erased one's name."""
+    play = dict(page="NextSong", song="s", artist="a", length=1.5, level="free", sessionId=1, location="L", userAgent="x")
+    names = [f.name for f in STAGING_EVENTS.fields]
+    rows = [dict(play, userId=u, ts=n) for u in ("left-long-ago", "still-here") for n in range(5)]
+    rows.append(dict(userId="left-long-ago", ts=9, page="Cancellation Confirmation"))
+    folder = tmp_path / "tables"
+    spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], STAGING_EVENTS).write.option("compression", "none").parquet(str(folder / "activity_log.parquet"))
+    _songs(spark, dict(song_id="S", artist_id="A", title="s", artist_name="a", duration=1.5, year="2004")).write.parquet(str(folder / "song_catalog.parquet"))
+    context = spark.sparkContext
+    usual = context.getCheckpointDir()
+    context.setCheckpointDir(str(tmp_path / "checkpoints"))
+    try:
+        counts = {r[0]: (r[1], r[2]) for r in erasure.erase_users(spark, str(folder)).collect()}
+    finally:
+        context.setCheckpointDir(usual or str(tmp_path / "later"))
+    assert counts["songplay"] == (10, 5) and counts["staging_events"] == (11, 5) and counts["users"] == (2, 1)
+    holding = lambda name: [p for p in (tmp_path / "checkpoints").rglob("*") if p.is_file() and name in p.read_bytes()]
+    assert holding(b"still-here") and not holding(b"left-long-ago")
