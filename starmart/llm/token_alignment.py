@@ -4,8 +4,8 @@ Two tokens are linked where they cover a byte in common.  Neither vocabulary joi
 word to the space after it, so each distinct word of a worker is tokenised and aligned
 once.  The corpus' distinct token pairs get consecutive numbers from a minimal perfect
 hash function: a cascade of bit arrays, in each of which a pair is settled when no other
-one falls on its bit.  Counts are then dense vectors, which tasks send once and which
-are summed as a tree.  A second pass aligns the documents again and looks the counts up.
+one falls on its bit.  Its counts are then dense vectors, one for each task, which are
+summed as a tree.  A second pass aligns the documents again and looks the counts up.
 """
 
 from __future__ import annotations
@@ -57,6 +57,7 @@ class Alignments(dict):
         self.second_bytes = [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(name)) else name.replace("\u2581", " ").encode() for name in names]
         self.first_length = np.array([len(self.first.decode_single_token_bytes(k)) for k in range(self.first.n_vocab)])
         self.second_length = np.array(list(map(len, self.second_bytes)))
+        self.forgotten = 0
         self.forget()
 
     def forget(self) -> None:
@@ -65,7 +66,7 @@ class Alignments(dict):
         self.texts: list[str] = []
         self.sizes = np.zeros((0, 5), np.int64)  # tokens of either kind, groups, links, and whether the bytes differ
         self.links = np.zeros(0, np.int64)
-        self.learned = getattr(self, "learned", 0) + 1
+        self.forgotten += 1
 
     def __missing__(self, word: str) -> int:
         number = self[word] = len(self.sizes) + len(self.new)
@@ -74,7 +75,7 @@ class Alignments(dict):
 
     def _learn(self) -> None:
         """Tokenise and align the new words, all in one row: each end of a token closes one link."""
-        words, self.new, self.learned = self.new, [], self.learned + 1
+        words, self.new = self.new, []
         first = list(map(self.first.encode_ordinary, words))
         # the line feed keeps the vocabulary from adding a space; it and that space are two tokens
         second = [ids[2:] for ids in self.second.encode(["\n" + w for w in words], num_threads=1)]
@@ -215,15 +216,15 @@ def _summed(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"shard": frame["shard"].iloc[:1], "branch": frame["branch"].iloc[:1] // FAN_IN, "size": [size], "counts": [_packed(total)]})
 
 
-def _count(numbering, ranks: str | None, pieces: str | None):
-    """From texts to one vector for each shard: how often each of its pairs is linked in the task."""
+def _count(numbering):
+    """From (pair, often) to one vector for each shard: how often each of its pairs is linked in the task's texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = PairNumbers(*numbering.value)
         total, start = np.zeros(len(numbers.pairs), np.int64), 0
-        for linked, often in _linked(batches, Alignments(ranks, pieces)):
-            which, place = numbers.find(linked[often > 0])
-            np.add.at(total, place, often[often > 0][which])
+        for batch in batches:
+            which, place = numbers.find(batch.column(0).to_numpy())
+            np.add.at(total, place, batch.column(1).to_numpy()[which])
         for shard, end in numbers.ends.items():
             row = (shard, TaskContext.get().partitionId(), end - start, _packed(total[start:end]))
             if total[start:end].any():
@@ -240,16 +241,16 @@ def _look_up(numbering, counted, ranks: str | None, pieces: str | None):
         numbers, known = PairNumbers(*numbering.value), Alignments(ranks, pieces, with_texts=True)
         counts, highest = counted.value
         best = counts == highest[numbers.pairs & (1 << SECOND_BITS) - 1]
-        sums, learned = np.zeros((0, 2), np.int64), 0  # links that are best, and the counts of all, for each known word
+        forgotten, looked_up, sums = 0, 0, np.zeros((0, 2), np.int64)  # links that are best, and the counts of all, for each known word
         for batch, texts in _text_slices(batches):
             words, ends, aligned = known.read(texts)
-            if learned != known.learned:
-                learned = known.learned
-                which, place = numbers.find(known.links)
-                values = np.zeros((len(known.links), 2), np.int64)
-                values[which] = np.column_stack([best[place], counts[place]])
-                at = np.cumsum(known.sizes[:, 3])
-                sums = np.column_stack([_sums(values[:, k], at) for k in (0, 1)])
+            if forgotten != known.forgotten:
+                forgotten, sums, looked_up = known.forgotten, sums[:0], 0
+            which, place = numbers.find(known.links[looked_up:])
+            values = np.zeros((len(known.links) - looked_up, 2), np.int64)
+            values[which] = np.column_stack([best[place], counts[place]])
+            at, looked_up = np.cumsum(known.sizes[len(sums) :, 3]), len(known.links)
+            sums = np.concatenate([sums, np.column_stack([_sums(values[:, k], at) for k in (0, 1)])])
             columns = [*known.sizes[words, :4].T, *sums[words].T]
             starts = np.append(0, ends[:-1])
             digests = ["" if not ok else hashlib.sha256(";".join(map(known.texts.__getitem__, words[i:j].tolist())).encode()).hexdigest() for i, j, ok in zip(starts, ends, aligned, strict=True)]
@@ -273,19 +274,23 @@ def align(
     Both read the text with a space before it.  Texts that are NULL, empty or not
     kept byte for byte have no tokens.  ``ranks`` and ``pieces`` are the two
     vocabularies' files; by default each worker takes them from its TOKENIZER_DIR.
-    Beyond ``round_pairs`` distinct pairs the documents are read once more for each
-    further so many, so that what tasks hold stays bounded.
+    Beyond ``round_pairs`` distinct pairs the second pass is repeated for each further
+    so many, so that what tasks hold stays bounded.
     """
     for module in (shingles.__name__, balanced_packing.__name__, __name__):
         ship_with_tasks(module)
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row_id"), whole_text().alias("text"))
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for linked, often in _linked(batches, Alignments(ranks, pieces)):
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(linked[often > 0]))], ["pair"])
+            pairs, place = np.unique(linked[often > 0], return_inverse=True)
+            total = np.zeros(len(pairs), np.int64)
+            np.add.at(total, place, often[often > 0])
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total)], ["pair", "often"])
 
-    every = scratch.store(texts.select("text").mapInArrow(distinct, "pair long").distinct(), "token-pairs")
+    linked = scratch.store(texts.select("text").mapInArrow(link, "pair long, often long"), "links")
+    every = scratch.store(linked.select("pair").distinct(), "token-pairs")
     shards = max(1, every.count() // shard_pairs)
 
     def with_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -307,7 +312,7 @@ def align(
         if not rows:
             continue
         numbering = spark.sparkContext.broadcast((shards, rows))
-        vectors = scratch.store(texts.select("text").mapInArrow(_count(numbering, ranks, pieces), schema), "pair-counts")
+        vectors = scratch.store(linked.mapInArrow(_count(numbering), schema), "pair-counts")
         branches = vectors.agg(F.max("branch")).first()[0]
         while branches:
             vectors, branches = vectors.groupBy("shard", F.floor(F.col("branch") / FAN_IN)).applyInPandas(_summed, schema), branches // FAN_IN
