@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.llm.rows import read_table, whole_text
 from starmart.session import ship_with_tasks
