@@ -204,15 +204,24 @@ def preview_tables(spark: SparkSession, tables: str) -> DataFrame:
 
 
 LAYOUT_TABLES = ("staging_events", "staging_songs", "songplay", "users", "songs")
+#: Rows of the largest table in one bucket, some hundred megabytes.
+BUCKET_ROWS = 2_000_000
 
 
-def bucketed_star_write(spark: SparkSession, tables: str, buckets: int = 8) -> DataFrame:
+def bucket_count(rows: int, bucket_rows: int = BUCKET_ROWS) -> int:
+    """Buckets for tables of up to so many rows: a power of two, so that it changes seldom as tables grow."""
+    return 1 << max(0, -(-rows // bucket_rows) - 1).bit_length()
+
+
+def bucketed_star_write(spark: SparkSession, tables: str) -> DataFrame:
     """Write staging and star tables bucketed by their distribution keys and sorted by their sort keys.
 
-    Returns one row per table with its clustering and sort columns and the rows
-    read back.
+    All have the same number of buckets, which follows the size of the log, so
+    that two tables clustered by the same key join bucket by bucket.  Returns
+    one row per table with its clustering and sort columns and the rows read back.
     """
     events, catalog = _inputs(spark, tables)
+    buckets = bucket_count(events.count())
     built = star_tables(events, catalog)
     inputs = {"staging_events": events, "staging_songs": catalog, **built}
     wh = Warehouse.fresh(spark, "bucketed")

@@ -14,7 +14,6 @@ from starmart.plans import deliveries, erasure, folder_jobs, star
 from starmart.plans.warehouse_jobs import load_usable_warehouse
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS, WAREHOUSE_TABLES
 from starmart.sources import catalog_json, log_json
-from starmart.sources.tables import log_lines, song_files
 from tests.conftest import rows_of
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.constraints import ConstraintError
 from starmart.plans import ingest_jobs, star, warehouse_jobs
+from starmart.schemas import TABLES
 from starmart.session import scratch_path
 from starmart.sources import log_json
 from starmart.sources.tables import activity_log, log_lines, song_catalog
@@ -107,3 +108,31 @@ def test_strict_run_on_clean_raw_input(spark, small_dir):
     assert counts["staging_events"] == events.count() and counts["staging_songs"] == catalog.count()
     assert counts["songplay"] == star.fact_rows(events, catalog).count()
     assert counts["time"] == star.time_table(events).count()
+
+
+def test_bucket_counts_follow_the_size():
+    assert [warehouse_jobs.bucket_count(n, 100) for n in (0, 1, 100, 101, 200, 201, 1000)] == [1, 1, 1, 2, 2, 4, 16]
+
+
+def test_clustered_fact_and_users_join_without_a_shuffle(spark, small_dir):
+    wh = warehouse_jobs.load_usable_warehouse(spark, small_dir, "clustered")
+    fact, users = (spark.table(wh.write_bucketed(name, wh.table(name), 4)) for name in ("songplay", "users"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = fact.join(users.select("user_id", "last_name"), "user_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == wh.table("songplay").join(wh.table("users").select("user_id"), "user_id").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_key_audit_counts_nulls_and_repeats(spark, small_dir):
+    found = {r["table_name"]: tuple(r)[1:] for r in warehouse_jobs.primary_key_audit(spark, small_dir).collect()}
+    events, catalog = activity_log(spark, small_dir), song_catalog(spark, small_dir)
+    for name, build in warehouse_jobs.star_tables(events, catalog, checked=False).items():
+        key = TABLES[name].key
+        keys = [r[0] for r in build.select(key).collect()]
+        repeated = sum(keys.count(k) > 1 for k in {k for k in keys if k is not None})
+        assert found[name] == (key, len(keys), keys.count(None), repeated), name
