@@ -116,20 +116,29 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared.astype(np.int64)
 
 
-def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """The groups of a sorted stream, each whole, though batches may cut them."""
+def whole_frames(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of a sorted stream in frames that hold each group whole, though batches may cut it."""
     rest = None
     for frame in frames:
         frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
         new = np.flatnonzero((frame[keys].to_numpy()[1:] != frame[keys].to_numpy()[:-1]).any(axis=1)) + 1
-        bounds = [0, *new.tolist()]
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            yield frame.iloc[a:b]
-        rest = frame.iloc[bounds[-1] :] if len(frame) else None
+        cut = int(new[-1]) if len(new) else 0
+        if cut:
+            yield frame.iloc[:cut]
+        rest = frame.iloc[cut:] if len(frame) else None
     if rest is not None and len(rest):
         yield rest
 
 
+def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The groups of a sorted stream, each whole."""
+    for frame in whole_frames(frames, keys):
+        new = np.flatnonzero((frame[keys].to_numpy()[1:] != frame[keys].to_numpy()[:-1]).any(axis=1)) + 1
+        bounds = [0, *new.tolist(), len(frame)]
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            yield frame.iloc[a:b]
+
+
 def _compare(similar: Callable[[pd.DataFrame], np.ndarray]):
     """Links within each block of a bucket.
 
@@ -169,11 +178,11 @@ def _compare(similar: Callable[[pd.DataFrame], np.ndarray]):
     return links
 
 
-def linked_sets(buckets: DataFrame, sets: DataFrame, similar: Callable[[pd.DataFrame], np.ndarray], scratch: Scratch, block: int = BLOCK) -> DataFrame:
+def linked_sets(buckets: DataFrame, sets: DataFrame, compare: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], scratch: Scratch, block: int = BLOCK) -> DataFrame:
     """Compare all sets that share a bucket: rows (set_id, near, links), several for one set.
 
     ``buckets`` has (path, set_id), ``sets`` has (set_id, copies) and what
-    ``similar`` needs to say which rows of a frame are alike.  ``near`` is a set
+    ``compare`` needs to find the links within each bucket of a sorted stream.  ``near`` is a set
     that this one is linked to, itself or through others; the sum of ``links`` is
     the number of documents alike, copies of another text counted each.  A bucket
     of more than ``block`` sets is cut into parts and each two parts are compared
@@ -193,7 +202,7 @@ def linked_sets(buckets: DataFrame, sets: DataFrame, similar: Callable[[pd.DataF
     )
     rows = rows.repartition("path", "part_a", "part_b").sortWithinPartitions("path", "part_a", "part_b")
     kind = sets.schema["set_id"].dataType.simpleString()
-    return rows.mapInPandas(_compare(similar), f"set_id {kind}, near {kind}, links long")
+    return rows.mapInPandas(compare, f"set_id {kind}, near {kind}, links long")
 
 
 def _alike(words: int, floor: float):
@@ -247,7 +256,7 @@ def near_duplicates(
         done = done.union(steps.where(F.col("n") <= block).select("path", "set_id"))
         large = steps.where(F.col("n") > block)
     buckets = done.union(large.select("path", "set_id"))
-    found = stored(linked_sets(buckets, sets.join(reps.select("set_id", "copies"), "set_id"), _alike(words, floor), scratch, block), "links")
+    found = stored(linked_sets(buckets, sets.join(reps.select("set_id", "copies"), "set_id"), _compare(_alike(words, floor)), scratch, block), "links")
     scratch.clear()
 
     classes = connected_components(found.select(F.col("set_id").alias("a"), F.col("near").alias("b")))

@@ -96,6 +96,27 @@ def test_banded_distance_matches_the_full_table():
         assert all(line_dedup.within(a, b, most) == (edits(a, b) <= most) for most in (0, 1, 2))
 
 
+def test_many_lines_are_verified_at_once():
+    draw = np.random.default_rng(5)
+    lines = []
+    for size in (0, 1, 19, 63, 64, 65, 130, 200) * 12:
+        line = "".join(draw.choice(list("abé𝄞"), size))
+        other = list(line)
+        for _ in range(draw.integers(0, 30)):
+            at = draw.integers(0, len(other) + 1)
+            other[at : at + draw.integers(0, 2)] = "a" * draw.integers(0, 2)
+        lines += [line, "".join(other)]
+    size = np.array(list(map(len, lines)))
+    letters = np.unique(np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32), return_inverse=True)[1]
+    a = np.arange(0, len(lines), 2)
+    exact = np.array([edits(lines[k], lines[k + 1]) for k in a])
+    for more in (-1, 0, 1, 9):
+        most = np.clip(exact + more, 0, 63)
+        fits = np.abs(size[a] - size[a + 1]) <= most
+        near = line_dedup.banded_within(letters, np.cumsum(size) - size, size, a[fits], a[fits] + 1, most[fits])
+        assert (near == (exact <= most)[fits]).all()
+
+
 def test_near_duplicate_lines_match_brute_force(spark):
     base = [prose(k, 8) for k in range(6)]
     lines = base + [b[:20] + "z" + b[21:] for b in base] + [b[:9] + b[10:] + "y" for b in base[:3]] + ["short", "shorT", "", " ", base[0]]
