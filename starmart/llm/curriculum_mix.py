@@ -121,14 +121,9 @@ def mix_report(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The documents of the run in training order, with the columns of ``docs``.
 
-    A document that is used twice comes twice.  One that is used in part keeps its
-    first words, white space included, and ``n_chars`` then counts what is left.
+    A document that is used twice comes twice.  Texts stay whole: the last use of a
+    source, which its target may ask for in part, counts in full or not at all,
+    whichever comes nearer to the target.
     """
-    columns = docs.columns
-    used = mix(docs, columns).select("row", "size", F.explode("uses").alias("use")).orderBy("use.position")
-    pieces = F.regexp_extract_all(F.col("row.text"), F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
-    text = F.when(F.col("use.words") < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), F.col("use.words").cast("int")), "")).otherwise(F.col("row.text"))
-    out = {c: F.col(f"row.`{c}`") for c in columns} | {"text": text}
-    if "n_chars" in columns:
-        out["n_chars"] = F.when(F.col("use.words") < F.col("size"), F.length(text)).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
-    return used.select(*[value.alias(name) for name, value in out.items()])
+    used = mix(docs, docs.columns).select("row", "size", F.explode("uses").alias("use"))
+    return used.where(2 * F.col("use.words") >= F.col("size")).orderBy("use.position").select("row.*")

@@ -165,9 +165,20 @@ def test_mix_gives_each_source_its_target(odd_docs):
         assert r.taken <= 2 * r["size"] and all(0 <= u.position <= 1 for u in r.uses)
     assert all(abs(taken[s] - target[s]) <= 0.5 for s in target)
     assert sum(target.values()) == pytest.approx(1.5 * sum(r["size"] for r in rows))
+
+
+def test_mixed_documents_stay_whole(odd_docs):
     mixed = curriculum_mix.mix_documents(odd_docs)
     assert mixed.columns == odd_docs.columns
-    assert sum(len(t.split()) for _, t in texts_of(mixed)) == sum(taken.values())
+    assert set(map(tuple, mixed.collect())) <= set(map(tuple, odd_docs.collect()))
+    words, longest, target = Counter(), Counter(), {}
+    for r in curriculum_mix.mix(odd_docs, ["source"]).collect():
+        target[r.row.source] = r.target
+        longest[r.row.source] = max(longest[r.row.source], r["size"])
+    for r in mixed.collect():
+        words[r.source] += len((r.text or "").split())
+    # only one use of each source is rounded, to the nearer side
+    assert all(abs(words[s] - target[s]) <= longest[s] / 2 + 0.5 for s in target)
 
 
 def test_packing_round_trip(odd_docs):
