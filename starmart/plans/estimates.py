@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,6 +31,8 @@ HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_COUNTERS = 2_000
 HEAVY_HITTER_SUPPORT = 0.01
+#: Counters that a task may hold for each one that it keeps.
+MOST_COUNTERS = 25
 
 
 def approx_distinct(column: str | F.Column, lg_k: int = HLL_LG_K) -> F.Column:
@@ -63,33 +66,32 @@ def approx_session_length_quantiles(events: DataFrame) -> DataFrame:
     )
 
 
+def _reduce_counters(counts: Counter, k: int) -> Counter:
+    """At most ``k`` of the counters, each less by the (k+1)-th largest count.
+
+    That removes at least k + 1 times as many plays, so each track is undercounted
+    by at most total / (k + 1) however often it is done.
+    """
+    most = counts.most_common(k + 1)
+    cut = most[k][1] if len(most) > k else 0
+    return Counter({track: count - cut for track, count in most if count > cut})
+
+
 def _misra_gries(k: int):
     """A mapInPandas function emitting a partition's ``k`` Misra-Gries counters and its row total."""
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
+        counts: Counter = Counter()
         total = 0
         for batch in batches:
             total += len(batch)
-            part = batch.groupby(["song", "artist"], sort=False).size()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        rows = []
-        if counts is not None and len(counts):
-            counts = counts.astype("int64").sort_values(ascending=False, kind="stable")
-            if len(counts) > k:
-                # Subtracting the (k+1)-th largest count keeps at most k counters
-                # and undercounts each track by at most total / (k + 1).
-                cut = int(counts.iloc[k])
-                counts = counts.iloc[:k] - cut
-                counts = counts[counts > 0]
-            rows.append(pd.DataFrame({
-                "song": counts.index.get_level_values(0),
-                "artist": counts.index.get_level_values(1),
-                "cnt": counts.to_numpy(dtype="int64"),
-                "total": 0,
-            }))
-        rows.append(pd.DataFrame({"song": [None], "artist": [None], "cnt": [0], "total": [total]}))
-        yield pd.concat(rows, ignore_index=True).astype({"cnt": "int64", "total": "int64"})
+            counts.update(zip(batch["song"], batch["artist"], strict=True))
+            # Reduced only once they are many, so that the work grows with the rows alone.
+            if len(counts) > MOST_COUNTERS * k:
+                counts = _reduce_counters(counts, k)
+        rows = [(song, artist, count, 0) for (song, artist), count in _reduce_counters(counts, k).items()]
+        rows.append((None, None, 0, total))
+        yield pd.DataFrame(rows, columns=["song", "artist", "cnt", "total"]).astype({"cnt": "int64", "total": "int64"})
 
     return summarize
 

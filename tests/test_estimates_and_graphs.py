@@ -74,6 +74,19 @@ def test_heavy_hitters_with_few_counters_stay_within_bound(spark, tables_dir):
     assert all(0 <= exact[t] - got[t] <= n / (k + 1) for t in got)
 
 
+def test_heavy_hitters_hold_few_counters_however_many_tracks_there_are(monkeypatch):
+    # Made-up plays: every third is of one track, all others are of tracks played once.
+    k, handled, reduce = 20, [], estimates._reduce_counters
+    monkeypatch.setattr(estimates, "_reduce_counters", lambda counts, k: handled.append(len(counts)) or reduce(counts, k))
+    names = ["hit" if i % 3 == 0 else f"song {i}" for i in range(30_000)]
+    batches = (pd.DataFrame({"song": names[at : at + 100], "artist": "someone"}) for at in range(0, len(names), 100))
+    (summary,) = estimates._misra_gries(k)(batches)
+    assert max(handled) <= estimates.MOST_COUNTERS * k + 100
+    assert sum(handled) <= 2 * len(names)
+    assert summary["total"].sum() == len(names)
+    assert 0 <= 10_000 - summary.loc[summary["song"] == "hit", "cnt"].sum() <= len(names) / (k + 1)
+
+
 def _components_brute_force(pairs: pd.DataFrame) -> dict[str, str]:
     parent: dict[str, str] = {}
 
