@@ -91,6 +91,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     The ranks are x divided by its total.  Steps run in blocks of
     :data:`STEPS_PER_CHECK` per job, each block ending in a checkpoint, until
     a block changes x by less than ``tol`` of its total (L1).
+
+    What steps alone correct slowest is the total of x.  The carried tracks'
+    total has to be what they get from 1/N and from the others, plus ``d`` times
+    what those of them with out-edges hold, so each block ends by scaling them to
+    fit.  That cuts the steps to a fraction, unless the graph falls into parts.
     """
     n = nodes.count()
     if n == 0:
@@ -108,24 +113,28 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
             .agg((F.lit(base) + F.lit(damping) * F.sum(F.coalesce("x", F.lit(base)) * F.col("p"))).alias("x"))
         )
 
+    sources = edges.select(F.col("src").alias("id")).distinct().withColumn("_passes", F.lit(True)).checkpoint(eager=True)
     x = edges.select(F.col("dst").alias("id")).distinct().select("id", F.lit(base).alias("x")).checkpoint(eager=True)
+    held = x.count()
+    given = held * base + damping * base * sources.join(x, "id", "left_anti").count()
     while True:
         previous = x
         for _ in range(STEPS_PER_CHECK):
             x = step(x)
         x = x.checkpoint(eager=True)
-        change, reached = (
+        change, reached, passed = (
             x.join(previous.select("id", F.col("x").alias("_old")), "id")
-            .agg(F.sum(F.abs(F.col("x") - F.col("_old"))), F.sum("x"))
+            .join(sources, "id", "left")
+            .agg(F.sum(F.abs(F.col("x") - F.col("_old"))), F.sum("x"), F.sum(F.when(F.col("_passes"), F.col("x"))))
             .first()
         )
-        held = x.count()
-        total = reached + (n - held) * base
-        if change < tol * total:
+        if held == 0 or change < tol * (reached + (n - held) * base):
+            total = (reached or 0.0) + (n - held) * base
             edges.unpersist()
             return nodes.join(x, "id", "left").select(
                 "id", (F.coalesce("x", F.lit(base)) / F.lit(total)).alias("rank")
             )
+        x = x.select("id", (F.col("x") * F.lit(given / (reached - damping * (passed or 0.0)))).alias("x"))
 
 
 def track_pagerank(events: DataFrame) -> DataFrame:

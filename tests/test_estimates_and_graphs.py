@@ -149,6 +149,30 @@ def test_pagerank_matches_dense_power_iteration(spark, tables_dir):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_pagerank_settles_within_few_blocks_of_steps(spark, monkeypatch):
+    # A made-up graph: a ring of tracks with random jumps, a track that passes nothing on and one that is never reached.
+    rng, n = np.random.default_rng(5), 60
+    pairs = sorted({(u, (u + 1) % n) for u in range(n)} | {(u, int(v)) for u in range(n) for v in rng.integers(0, n, 4) if u != v} | {(0, n), (n + 1, 3)})
+    p = np.zeros((n + 2, n + 2))
+    p[tuple(zip(*pairs))] = 1
+    p /= np.maximum(p.sum(axis=1, keepdims=True), 1)
+    r = np.full(n + 2, 1 / (n + 2))
+    for _ in range(300):
+        r = 0.15 / (n + 2) + 0.85 * (r @ p + r[n] / (n + 2))
+    frame, blocks = type(spark.range(0)), []
+    whole = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, eager=True: blocks.append(1) or whole(self, eager))
+    edges = spark.createDataFrame([(u, v, float(p[u, v])) for u, v in pairs], "src long, dst long, p double")
+    got = {x["id"]: x["rank"] for x in graphs.pagerank(spark.range(n + 2), edges).collect()}
+    assert max(abs(got[t] - r[t]) for t in range(n + 2)) < 1e-9
+    assert len(blocks) <= 12
+
+
+def test_pagerank_without_edges_is_even(spark):
+    edges = spark.createDataFrame([], "src long, dst long, p double")
+    assert [x["rank"] for x in graphs.pagerank(spark.range(4), edges).collect()] == [0.25] * 4
+
+
 def _exact_similar(fact, min_songs: int) -> dict[tuple[str, str], float]:
     pairs = fact.select("user_id", "song_id").where(F.col("user_id").isNotNull()).distinct().toPandas()
     sets = {u: set(g.song_id) for u, g in pairs.groupby("user_id")}
