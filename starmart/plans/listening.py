@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.aggregates import distinct_parts
 from starmart.operators.identity import with_dense_ids
 from starmart.plans.activity import known_user
 from starmart.plans.star import plays
@@ -45,19 +46,22 @@ def track_skips(events: DataFrame) -> DataFrame:
         & (F.col("length") > 0)
         & (F.col("length") < F.lit(float("inf")))
     )
-    rows = usable.distinct().select("userId", "sessionId", "ts", "song", "artist", F.col("length").cast("double").alias("length"))
+    rows = distinct_parts(usable, "userId", "sessionId", "ts", "song", "artist", "length", dealt_by=("userId", "sessionId"))
+    rows = rows.withColumn("length", F.col("length").cast("double"))
     newest_first = Window.partitionBy("userId", "sessionId").orderBy(F.col("ts").desc())
     # Plays at one time share the next greater time: the first of them sees it, the others take it over.
     later = rows.withColumn("_before", F.lag("ts").over(newest_first))
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_ts = F.last(F.when(F.col("_before") != F.col("ts"), F.col("_before")), ignorenulls=True).over(so_far)
     # A gap beyond 64 bits is NULL, which like a missing next play means that the track was heard in full.
-    gap = later.withColumn("_gap", F.try_subtract(next_ts, F.col("ts")) / F.lit(1000.0))
-    skipped = F.coalesce(F.col("_gap") < F.col("length"), F.lit(False))
+    gap = later.withColumn("_gap", F.try_subtract(next_ts, F.col("ts")).cast("double"))
+    skipped = F.coalesce(F.col("_gap") / 1000 < F.col("length"), F.lit(False))
+    # Milliseconds and lengths are added up apart, which is exact, so the order of the rows makes no difference.
+    total = lambda when, value: F.coalesce(F.sum(F.when(when, F.col(value))), F.lit(0.0))
     return gap.groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count(F.when(skipped, F.lit(1))).alias("skips"),
-        F.sum(F.when(skipped, F.col("_gap")).otherwise(F.col("length"))).alias("heard_seconds"),
+        (total(skipped, "_gap") / 1000 + total(~skipped, "length")).alias("heard_seconds"),
     )
 
 
@@ -169,10 +173,11 @@ stamps AS (
   SELECT userId, sessionId, ts, lead(ts) OVER (PARTITION BY userId, sessionId ORDER BY ts) AS next_ts
   FROM (SELECT DISTINCT userId, sessionId, ts FROM p) d),
 g AS (
-  SELECT song, artist, CAST(length AS DOUBLE) AS length, (next_ts - ts) / 1000.0 AS gap
+  SELECT song, artist, CAST(length AS DOUBLE) AS length, CAST(next_ts - ts AS DOUBLE) AS ms, ms / 1000 AS gap
   FROM p JOIN stamps USING (userId, sessionId, ts))
 SELECT song, artist, count(*) AS plays, count(*) FILTER (gap < length) AS skips,
-       sum(CASE WHEN gap < length THEN CAST(gap AS DOUBLE) ELSE length END) AS heard_seconds
+       coalesce(sum(ms) FILTER (gap < length), 0) / 1000
+         + coalesce(sum(length) FILTER (gap IS NULL OR gap >= length), 0) AS heard_seconds
 FROM g GROUP BY song, artist
 """
 

@@ -59,6 +59,30 @@ def test_skips_count_up_to_the_next_greater_time(spark):
     assert got == {"x": (2, 1, 140.0), "y": (2, 1, 140.0)}
 
 
+def test_skips_tell_plays_apart_by_every_column(spark):
+    # NULL and a value in swapped columns are no copies of each other, and nor are rows that differ in one column alone.
+    rows = [_play(0, "x", firstName="a"), _play(0, "x", lastName="a"), _play(0, "x", itemInSession=1), _play(0, "x", itemInSession=1)]
+    assert [r["plays"] for r in listening.track_skips(_events(spark, rows)).collect()] == [3]
+
+
+def test_heard_seconds_do_not_depend_on_the_order_of_rows(spark):
+    gaps = [100, 200, 300, 700, 1_100, 2_300]
+    starts = [sum(gaps[:i]) for i in range(len(gaps) + 1)]
+    found = set()
+    for step in (1, 2, 3, 5):
+        rows = [_play(at, "x", length=60.25) for at in starts]
+        rows = [rows[i * step % len(rows)] for i in range(len(rows))]
+        found |= {r["heard_seconds"] for r in listening.track_skips(_events(spark, rows).coalesce(1)).collect()}
+    assert found == {sum(gaps) / 1000 + 60.25}
+
+
+def test_skips_shuffle_slim_rows_once_for_repeats_and_windows(spark, tables_dir):
+    report = listening.track_skips(activity_log(spark, tables_dir))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(dealt) == 2 and "userAgent" not in "".join(dealt)
+
+
 def test_pairs_come_once_in_order_and_rare_ones_stay_out(spark):
     rows = [_play(i, song, session=s) for s in (1, 2) for i, song in enumerate("bab")]
     rows += [_play(9, "c", session=2), _play(9, "a", session=3), _play(9, "d", session=4)]
