@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
 from starmart.llm import (
@@ -127,6 +128,28 @@ def test_near_duplicate_lines_match_brute_force(spark):
         assert found[k].kept == (not alike or found[k].class_line_no == k)
 
 
+def hash_of(line: str) -> int:
+    return int.from_bytes(hashlib.sha256(line.encode()).digest()[:7])
+
+
+def test_keys_of_lines_travel_packed():
+    frame = pd.DataFrame({"line": [prose(k % 40, 8 + k % 30) for k in range(400)]})
+    frame["line_id"] = [hash_of(line) for line in frame["line"]]
+    halves = [frame[:250], frame[150:]]
+    packed = pd.concat([part for half in halves for part in line_dedup._file_lines(iter([half]))]).sort_values("range")
+    lines = defaultdict(set)
+    keys = 0
+    for half in halves:
+        for path, ids in line_dedup._line_keys(iter([half])):
+            keys += len(path)
+            for p, line in zip((path >> np.uint64(32 - line_dedup.RANGE_BITS)).tolist(), ids.tolist(), strict=True):
+                lines[p & (1 << 32 + line_dedup.RANGE_BITS) - 1].add(line)
+    assert packed["paths"].str.len().sum() + packed["ids"].str.len().sum() == 12 * keys
+    met = pd.concat(list(line_dedup._met(iter([packed[:100], packed[100:]]))))
+    want = sorted((p, line) for p, members in lines.items() if len(members) > 1 for line in members)
+    assert want and sorted(zip(met["path"].tolist(), met["set_id"].tolist(), strict=True)) == want
+
+
 def test_long_lines_may_differ_in_more_letters(spark):
     lines = []
     for k, words in enumerate((14, 20, 40, 80, 160)):
