@@ -6,6 +6,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
 from starmart.plans import activity, estimates, quality, reports, star
 from starmart.sources.tables import activity_log, song_catalog
 
@@ -68,6 +70,12 @@ def test_newest_row_per_user_is_an_aggregate_not_a_window(spark, small_dir):
     assert "Window" not in plan and "max_by" in plan and "partial_max_by" in plan
 
 
+@pytest.mark.parametrize("build", [star.users_table, activity.latest_event])
+def test_the_log_is_not_sorted_for_the_newest_rows(spark, small_dir, build):
+    steps = [line for line in _plan(build(activity_log(spark, small_dir))).splitlines() if "Aggregate(" in line or "Sort [" in line]
+    assert "HashAggregate(" in steps[-1] and "partial_max" in steps[-1]
+
+
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
     events, catalog = activity_log(spark, small_dir), song_catalog(spark, small_dir)
     once = sorted(map(tuple, activity.gap_sessions(events).collect()))
