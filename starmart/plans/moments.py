@@ -97,7 +97,8 @@ def fill_details(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
     told = delivered.select(columns).unionByName(earlier.select(columns)).where("ts is not null")
     told = told.join(delivered.where(lacking).select("userId").distinct(), "userId", "left_semi")
     last = [F.max(d).alias(d) for d in DETAILS]
-    known = told.groupBy("userId", "ts").agg(*last).select("userId", "ts", *[F.when(F.col(d).isNotNull(), F.struct("ts", F.col(d).alias("value"))).alias(d) for d in DETAILS])
+    # dealt out before they are grouped, so that a task sorts its share of the users' records and not all that it reads
+    known = told.repartition("userId", "ts").groupBy("userId", "ts").agg(*last).select("userId", "ts", *[F.when(F.col(d).isNotNull(), F.struct("ts", F.col(d).alias("value"))).alias(d) for d in DETAILS])
     known = running(known, ["userId"], ["ts"], {f"_{d}": d for d in DETAILS}, "max", scratch).select("userId", "ts", *[f"_{d}" for d in DETAILS])
     filled = delivered.where(lacking).join(known, ["userId", "ts"], "left")
     filled = filled.select(*[F.coalesce(c, f"_{c}.value").alias(c) if c in DETAILS else F.col(c) for c in delivered.columns])

@@ -113,3 +113,12 @@ def test_moments_of_an_empty_log(spark):
     nothing = log(spark, [])
     for found in (moments.peak_listeners(nothing), moments.feedback(nothing), moments.fill_details(nothing, nothing)):
         assert found.count() == 0
+
+
+def test_records_are_dealt_out_before_they_are_sorted(spark, records, monkeypatch):
+    seen = []
+    monkeypatch.setattr(moments, "running", lambda rows, *a: seen.append(rows) or running(rows, *a))
+    moments.fill_details(log(spark, records[:200]), log(spark, records[200:400])).count()
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString().splitlines()
+    dealt = next(k for k, line in enumerate(plan) if "Exchange hashpartitioning(userId" in line and "ts#" in line)
+    assert not any("SortAggregate" in line for line in plan[dealt:])
