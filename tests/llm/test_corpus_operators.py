@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import duckdb
@@ -163,6 +164,18 @@ def test_long_lines_may_differ_in_more_letters(spark):
     assert sum(want.values()) >= 20
 
 
+def test_comparing_a_crowded_bucket_takes_little_memory():
+    lines = [f"{k:03}".translate(str.maketrans("0123456789", "abcdefghij")) + "the same words in many lines " * 10 for k in range(900)]
+    same = {"path": 9, "part_a": 0, "part_b": 0, "part": 0}
+    bucket = pd.DataFrame([{**same, "line": line, "paths": np.array([9])} for line in lines])
+    tracemalloc.start()
+    a, b = line_dedup._near_pairs(bucket)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(set(zip(a.tolist(), b.tolist(), strict=True))) == 900 * 899 // 2
+    assert peak < 80_000_000
+
+
 def test_repeated_text_matches_brute_force(spark, odd_docs):
     extra = spark.createDataFrame([(50, "a" * 1500), (51, "ab" * 450), (52, "é" * 199 + "q" * 3)], "doc_id long, text string")
     docs = odd_docs.select("doc_id", "text").union(extra)
