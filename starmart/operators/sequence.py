@@ -165,7 +165,8 @@ def scan(
     extra += [T.StructField(f"next_{c}", schema[c].dataType) for c in following]
     extra += [T.StructField(f"_sum_{c}", T.LongType()) for c in running_sum]
     needed = list(dict.fromkeys([*group, *previous, *following, *running_sum, "_pid", "_pos"]))
-    local = sliced.sortWithinPartitions("_pos").mapInArrow(
+    # The slices are stored in order and nothing since has moved a row, so they are not sorted again.
+    local = sliced.mapInArrow(
         _beside_rows(_local_scan(group, previous, following, running_sum), needed, to_arrow_schema(T.StructType(extra))),
         T.StructType(list(schema.fields) + extra),
     )

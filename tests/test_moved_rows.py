@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starmart.plans import star
+from starmart.operators.sequence import scan, sorted_slices
+from starmart.plans import activity, star
 from starmart.sources.tables import activity_log, song_catalog
 
 
@@ -39,6 +41,17 @@ def test_plays_are_matched_without_moving_names(large, small_dir):
     assert not set().union(*moved) & {"song", "artist", "length", "title", "artist_name", "duration"}
 
 
+def test_session_labels_are_shuffled_once_for_the_fact(large, small_dir):
+    found = activity.songplay_sessions(activity_log(large, small_dir), song_catalog(large, small_dir))
+    assert sum({"user_id", "start_time", "session_start"} <= columns for columns in shuffled(found)) == 1
+    assert sum({"userId", "ts", "_session"} <= columns for columns in shuffled(found)) == 1
+
+
+def test_stored_slices_are_not_sorted_again(spark):
+    sliced = sorted_slices(spark.range(100).withColumn("g", F.col("id") % 3), ["g"], [F.col("id").asc()])
+    assert "Sort [_pos" not in scan(sliced, ["g"], previous=["id"])._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tracks_match_by_equal_values_alone(spark):
     tracks = [("a", "b", 0.0), ("a", "b", float("nan")), ("ab", "", 1.5), ("a", "b", 1.5), (None, "b", 1.5), ("a", None, 1.5), ("a", "b", None), ("A", "b", 1.5)]
     played = [(t, *((s, a, -0.0 if d == 0.0 else d))) for t, (s, a, d) in enumerate(tracks)]
