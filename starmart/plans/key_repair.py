@@ -23,19 +23,26 @@ def repair_keys(wh: Warehouse) -> None:
     """Let every declared key of the stored star tables hold; doing it again changes nothing.
 
     Fact rows that differ in their id alone become one, which keeps the smallest id.
+    They are found session by session: rows of a session say much the same, so together they take less room.
     """
-    once = wh.table("songplay").groupBy(*SONGPLAY_ID_ORDER).agg(F.min("songplay_id").alias("songplay_id"))
+    by_session = wh.table("songplay").repartition("user_id", "session_id")
+    once = by_session.groupBy(*SONGPLAY_ID_ORDER).agg(F.min("songplay_id").alias("songplay_id"))
     wh.replace("songplay", once.select(*TABLES["songplay"].columns))
     for name in ("users", "songs", "artists", "time"):
         wh.replace(name, one_row_per_key(wh.table(name), TABLES[name].key))
 
 
 def with_dimensions(wh: Warehouse) -> DataFrame:
-    """The fact beside its user, song, artist and time, joined on their keys."""
+    """The fact beside its user, song, artist and time, joined on their keys.
+
+    Songs and artists are put together first, for the pairs that the fact has, so that its rows move once for both.
+    """
+    fact = wh.table("songplay")
     songs = wh.table("songs").select("song_id", "title")
     artists = wh.table("artists").select("artist_id", F.col("name").alias("artist_name"), F.col("location").alias("artist_location"))
-    joined = wh.table("songplay").join(wh.table("users").select("user_id"), "user_id").join(songs, "song_id").join(artists, "artist_id")
-    joined = joined.join(wh.table("time").select("start_time", "hour"), "start_time")
+    tracks = fact.select("song_id", "artist_id").distinct().join(songs, "song_id").join(artists, "artist_id")
+    joined = fact.join(wh.table("users").select("user_id"), "user_id").join(wh.table("time").select("start_time", "hour"), "start_time")
+    joined = joined.join(tracks, ["song_id", "artist_id"])
     return joined.select(*TABLES["songplay"].columns, "title", "artist_name", "artist_location", "hour")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.sequence import scan, sorted_slices
-from starmart.plans import activity, star
+from starmart.plans import activity, key_repair, star, warehouse_jobs
 from starmart.sources.tables import activity_log, song_catalog
 
 
@@ -47,6 +47,11 @@ def test_session_labels_are_shuffled_once_for_the_fact(large, small_dir):
     assert sum({"userId", "ts", "_session"} <= columns for columns in shuffled(found)) == 1
 
 
+def test_repaired_fact_moves_once_for_song_and_artist(large, small_dir):
+    wh = warehouse_jobs.load_usable_warehouse(large, small_dir, "moved_rows")
+    assert sum("user_agent" in columns for columns in shuffled(key_repair.with_dimensions(wh))) == 3
+
+
 def test_stored_slices_are_not_sorted_again(spark):
     sliced = sorted_slices(spark.range(100).withColumn("g", F.col("id") % 3), ["g"], [F.col("id").asc()])
     assert "Sort [_pos" not in scan(sliced, ["g"], previous=["id"])._jdf.queryExecution().executedPlan().toString()
