@@ -25,6 +25,7 @@ from starmart.llm import (
     sequence_packing,
     toxicity,
 )
+from starmart.session import Scratch
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, name string, size int, row string"
 
@@ -309,3 +310,18 @@ def test_every_pipeline_stage_takes_empty_and_odd_tables(spark, odd_docs, no_doc
 @pytest.mark.parametrize("operator", [line_dedup.near_duplicate_lines, repeated_text.remove_repeated, order_minhash.document_fingerprints])
 def test_empty_tables_give_empty_results(no_docs, operator):
     assert operator(no_docs).count() == 0
+
+
+def test_a_set_takes_only_its_earlier_paths_to_a_bucket(spark):
+    buckets = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 3), (3, 1), (3, 2), (3, 3)], "path long, set_id long")
+    sets = spark.createDataFrame([(k, 1) for k in (1, 2, 3)], "set_id long, copies long")
+
+    def carried(frames):
+        for frame in frames:
+            assert all((np.asarray(p) < path).all() for p, path in zip(frame["paths"], frame["path"]))
+            yield pd.DataFrame({"set_id": frame["set_id"], "near": frame["path"], "links": frame["paths"].str.len()})
+
+    scratch = Scratch(spark)
+    found = chosen_path.linked_sets(buckets, sets, carried, scratch).collect()
+    scratch.clear()
+    assert sorted(map(tuple, found)) == [(1, 1, 0), (1, 2, 1), (1, 3, 2), (2, 1, 0), (2, 3, 1), (3, 2, 0), (3, 3, 1)]
